@@ -45,31 +45,48 @@ _INT_FIELDS = (7, 8)
 _LONG_FIELDS = (9, 10)
 
 
-def _typed_fields(tokens: Column) -> tuple[list[Column], Column]:
-    """The 15 typed values of a tokenized line and whether all of them parse."""
-    text = [fx.dequote(F.get(tokens, i)) for i in range(15)]
-    values: list[Column] = []
-    checks: list[Column] = []
-    for i, (name, raw) in enumerate(zip(fx.RAW_FIELDS, text)):
+def _text_fields(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Tokenize each non-empty line once and decode its fields to text.
+
+    ``_fields`` holds the decoded field texts; ``_shaped`` tells whether the
+    line follows the grammar of 15 fields with closed quotes.
+    """
+    return lines.where(F.col("line") != "").select(
+        *keep,
+        F.col("line").rlike(fx.LINE_PATTERN).alias("_shaped"),
+        F.transform(
+            F.regexp_extract_all("line", F.lit(fx.TOKEN_PATTERN), 1), fx.dequote
+        ).alias("_fields"),
+    )
+
+
+def _typed(text: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Typed values of the text fields and ``_values_ok``, true when all parse.
+
+    A numeric field parses when its typed value is not NULL or its text is
+    ``-``; the time must parse.
+    """
+    fields = F.col("_fields")
+    values = []
+    for i, name in enumerate(fx.RAW_FIELDS):
+        raw = F.get(fields, i)
         if i == 0:
             value = fx.parse_timestamp(raw)
-            checks.append(value.isNotNull())
         elif i in _DOUBLE_FIELDS:
             value = fx.dash_is_null(raw).try_cast("double")
-            checks.append(fx.parses_as(raw, "double"))
         elif i in _INT_FIELDS:
             value = fx.dash_is_null(raw).try_cast("int")
-            checks.append(fx.parses_as(raw, "int"))
         elif i in _LONG_FIELDS:
             value = fx.dash_is_null(raw).try_cast("bigint")
-            checks.append(fx.parses_as(raw, "bigint"))
         else:
             value = raw
         values.append(value.alias(name))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return values, ok
+    typed = text.select(*keep, "_shaped", "_fields", *values)
+    ok = F.col("timestamp").isNotNull()
+    for i in _DOUBLE_FIELDS + _INT_FIELDS + _LONG_FIELDS:
+        raw = F.get(fields, i)
+        ok = ok & (F.col(fx.RAW_FIELDS[i]).isNotNull() | raw.isNull() | (raw == "-"))
+    return typed.select(*keep, *fx.RAW_FIELDS, "_shaped", ok.alias("_values_ok"))
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -81,22 +98,13 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     microseconds, and its numeric fields parse (``-`` meaning NULL).  Malformed
     lines get ``corrupt`` true and NULL fields.
     """
-    tokenized = lines.where(F.col("line") != "").select(
-        "log_file",
-        "line_no",
-        F.col("line").rlike(fx.LINE_PATTERN).alias("_shaped"),
-        F.regexp_extract_all("line", F.lit(fx.TOKEN_PATTERN), 1).alias("_tokens"),
+    keep = ("log_file", "line_no")
+    typed = _typed(_text_fields(lines, keep), keep)
+    flagged = typed.select(
+        *keep, *fx.RAW_FIELDS, (~(F.col("_shaped") & F.col("_values_ok"))).alias("corrupt")
     )
-    values, parsed_ok = _typed_fields(F.col("_tokens"))
-    typed = tokenized.select(
-        "log_file",
-        "line_no",
-        *values,
-        (~(F.col("_shaped") & parsed_ok)).alias("corrupt"),
-    )
-    return typed.select(
-        "log_file",
-        "line_no",
+    return flagged.select(
+        *keep,
         *[F.when(~F.col("corrupt"), F.col(n)).alias(n) for n in fx.RAW_FIELDS],
         "corrupt",
     )
@@ -134,15 +142,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     ``fields`` when the line does not split into 15 fields with closed quotes,
     else ``value`` when its time or a numeric field does not parse.
     """
-    tokenized = lines.where(F.col("line") != "").select(
-        "log_file",
-        "line_no",
-        "line",
-        F.col("line").rlike(fx.LINE_PATTERN).alias("_shaped"),
-        F.regexp_extract_all("line", F.lit(fx.TOKEN_PATTERN), 1).alias("_tokens"),
-    )
-    _, parsed_ok = _typed_fields(F.col("_tokens"))
-    return tokenized.where(~(F.col("_shaped") & parsed_ok)).select(
+    keep = ("log_file", "line_no", "line")
+    typed = _typed(_text_fields(lines, keep), keep)
+    return typed.where(~(F.col("_shaped") & F.col("_values_ok"))).select(
         "log_file",
         "line_no",
         "line",

@@ -78,9 +78,18 @@ def avg_session_length(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _SESSION_BASE_SQL = """
 WITH parsed AS (
-  SELECT split_part(client, ':', 1) AS client_ip, user_agent, "timestamp",
-         epoch_us("timestamp") // 1000000 AS t,
-         string_split(request, ' ')[2] AS request_url
+  SELECT "timestamp", elb,
+         split_part(client, ':', 1) AS client_ip,
+         try_cast(string_split(client, ':')[2] AS INTEGER) AS client_port,
+         split_part(backend, ':', 1) AS backend_ip,
+         try_cast(string_split(backend, ':')[2] AS INTEGER) AS backend_port,
+         request_processing_time, backend_processing_time, response_processing_time,
+         elb_status_code, backend_status_code, received_bytes, sent_bytes,
+         string_split(request, ' ')[1] AS request_action,
+         string_split(request, ' ')[2] AS request_url,
+         string_split(request, ' ')[3] AS request_protocol,
+         user_agent, ssl_cipher, ssl_protocol,
+         epoch_us("timestamp") // 1000000 AS t
   FROM elb_requests
 ),
 visitors AS (
@@ -156,3 +165,14 @@ ORDER BY length DESC, client_ip LIMIT 10
 AVG_SESSION_LENGTH_SQL = _SESSION_BASE_SQL + """
 SELECT avg(session_length) AS avg_length FROM summary
 """
+
+SESSIONIZE_SQL = _SESSION_BASE_SQL + """
+SELECT g.session_id, g.client_id, g.session_start AS window_start, p.t AS "timestamp",
+       p.elb, p.client_ip, p.client_port, p.backend_ip, p.backend_port,
+       p.request_processing_time, p.backend_processing_time, p.response_processing_time,
+       p.elb_status_code, p.backend_status_code, p.received_bytes, p.sent_bytes,
+       p.request_action, p.request_url, p.request_protocol, p.user_agent, p.ssl_cipher, p.ssl_protocol
+FROM parsed p JOIN grid g
+  ON p.client_ip = g.client_ip AND p.user_agent = g.user_agent
+ AND p.t BETWEEN g.session_start AND g.session_end
+"""
