@@ -94,3 +94,17 @@ def hourly_sessions(summary: DataFrame, unique: DataFrame) -> DataFrame:
         F.avg("session_length").alias("avg_length"),
         F.avg("unique_hits").alias("avg_unique_hits"),
     )
+
+
+def ip_session_features(summary: DataFrame, unique: DataFrame) -> DataFrame:
+    """Per-address session features for the per-address predictions."""
+    joined = summary.join(unique.select("session_id", "unique_hits"), "session_id")
+    return joined.groupBy("client_ip").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("session_length").alias("avg_length"),
+        F.max("session_length").alias("max_length"),
+        F.sum("counts").alias("hits"),
+        F.avg("unique_hits").alias("avg_unique_hits"),
+        F.count_distinct("user_agent").alias("agents"),
+        F.min("session_start").alias("first_start"),
+    )

@@ -235,3 +235,31 @@ def count_unique_urls(first_hits: DataFrame) -> DataFrame:
         F.any_value("window_start").alias("window_start"),
         F.count("request_url").alias("unique_hits"),
     ).select("session_id", *VISITOR, "window_start", "unique_hits")
+
+
+def interval_sweep(sessions: Sessions, intervals: tuple[int, ...]) -> DataFrame:
+    """Session count and mean length for several window lengths in one pass.
+
+    Hits meet their visitor's anchor once; each hit row is then expanded to
+    one row per interval (two on a boundary), and a single aggregation keyed
+    by interval, visitor id and window index yields all the summaries.
+    """
+    lengths = [check_interval(i) for i in intervals]
+    hits = valid_hits(sessions.parsed).select(*VISITOR, "t")
+    anchored = sessions.anchored(hits).withColumn(
+        "interval_s", F.explode(F.array(*[F.lit(i) for i in lengths]))
+    )
+    d = F.col("t") - F.col("t0")
+    k = F.floor(d / F.col("interval_s")).cast("long")
+    ks = F.when((d > 0) & (d % F.col("interval_s") == 0), F.array(k - 1, k)).otherwise(F.array(k))
+    rows = anchored.withColumn("k", F.explode(ks))
+    per_session = rows.groupBy("interval_s", "client_id", "k").agg(
+        (F.max("t") - F.min("t")).alias("session_length")
+    )
+    found = per_session.groupBy("interval_s").agg(
+        F.count(F.lit(1)).alias("sessions"), F.avg("session_length").alias("avg_length")
+    )
+    wanted = sessions.parsed.sparkSession.createDataFrame([(i,) for i in lengths], "interval_s int")
+    return wanted.join(found, "interval_s", "left").select(
+        "interval_s", F.coalesce("sessions", F.lit(0)).alias("sessions"), "avg_length"
+    )

@@ -72,6 +72,80 @@ def avg_session_length(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.average_length(session_summary(spark, base_dir))
 
 
+
+def half_open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session summaries with half-open windows: each hit in exactly one session."""
+    return request_sessions(spark, base_dir).summary(closed=False).select(
+        *VISITOR, "window_start", "session_start", "session_end", "counts", "session_length"
+    )
+
+
+def session_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.length_histogram(session_summary(spark, base_dir))
+
+
+def unique_hits_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.unique_hits_distribution(unique_url_hits(spark, base_dir))
+
+
+def sessions_per_visitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.sessions_per_visitor(session_summary(spark, base_dir))
+
+
+def avg_session_length_per_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.avg_length_per_ip(session_summary(spark, base_dir))
+
+
+def top_sessions_by_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = request_sessions(spark, base_dir)
+    return metrics.top_sessions_by_hits(s.summary(), s.unique_urls()).select(
+        F.col("rank").cast("int"), "client_ip", "user_agent", "window_start", "counts", "unique_hits"
+    )
+
+
+def hourly_session_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = request_sessions(spark, base_dir)
+    return metrics.hourly_sessions(s.summary(), s.unique_urls())
+
+
+def ip_session_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = request_sessions(spark, base_dir)
+    return metrics.ip_session_features(s.summary(), s.unique_urls())
+
+
+def session_interval_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions and mean length at windows of 5, 10, 15, 30 and 60 minutes."""
+    from clickwise.operators.sessions import interval_sweep
+
+    return interval_sweep(request_sessions(spark, base_dir), (300, 600, 900, 1800, 3600))
+
+
+def deduped_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session summaries after dropping repeated deliveries and repeated lines."""
+    distinct = tables.requests(spark, base_dir).distinct()
+    return Sessions(parsed_requests(distinct)).summary().select(
+        *VISITOR, "window_start", "session_start", "session_end", "counts", "session_length"
+    )
+
+
+def boundary_hit_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from clickwise.operators.audits import boundary_hits
+
+    return boundary_hits(request_sessions(spark, base_dir))
+
+
+def empty_window_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from clickwise.operators.audits import empty_windows
+
+    return empty_windows(request_sessions(spark, base_dir))
+
+
+def shared_ip_agents(spark: SparkSession, base_dir: str) -> DataFrame:
+    from clickwise.operators.audits import shared_addresses
+
+    return shared_addresses(request_sessions(spark, base_dir))
+
+
 # --- DuckDB statements of the same results, over views named after the tables.
 # They build sessions the slow, literal way (a grid of candidate windows joined
 # to hits on a time range), which checks the window arithmetic above.
@@ -176,3 +250,109 @@ FROM parsed p JOIN grid g
   ON p.client_ip = g.client_ip AND p.user_agent = g.user_agent
  AND p.t BETWEEN g.session_start AND g.session_end
 """
+
+HALF_OPEN_SESSIONS_SQL = _SESSION_BASE_SQL + """
+SELECT h.client_ip, h.user_agent, v.ts + ((h.t - v.ts) // 900) * 900 AS window_start,
+       min(h.t) AS session_start, max(h.t) AS session_end, count(*) AS counts, max(h.t) - min(h.t) AS session_length
+FROM parsed h JOIN visitors v ON h.client_ip = v.client_ip AND h.user_agent = v.user_agent
+WHERE h.t IS NOT NULL
+GROUP BY ALL
+"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = _SESSION_BASE_SQL + """
+SELECT CAST(session_length // 60 AS INTEGER) AS bucket, count(*) AS sessions FROM summary GROUP BY ALL
+"""
+
+UNIQUE_HITS_DISTRIBUTION_SQL = _SESSION_BASE_SQL + """
+SELECT unique_hits, count(*) AS sessions FROM unique_hits GROUP BY ALL
+"""
+
+SESSIONS_PER_VISITOR_SQL = _SESSION_BASE_SQL + """
+SELECT client_ip, user_agent, count(*) AS sessions, CAST(sum(counts) AS BIGINT) AS hits,
+       CAST(sum(session_length) AS BIGINT) AS total_length, max(session_length) AS longest
+FROM summary GROUP BY ALL
+"""
+
+AVG_SESSION_LENGTH_PER_IP_SQL = _SESSION_BASE_SQL + """
+SELECT client_ip, count(*) AS sessions, avg(session_length) AS avg_length FROM summary GROUP BY ALL
+"""
+
+TOP_SESSIONS_BY_HITS_SQL = _SESSION_BASE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY s.counts DESC, s.client_ip, s.user_agent, s.window_start) AS INTEGER) AS rank,
+       s.client_ip, s.user_agent, s.window_start, s.counts, u.unique_hits
+FROM summary s JOIN unique_hits u USING (session_id)
+ORDER BY rank LIMIT 10
+"""
+
+HOURLY_SESSION_REPORT_SQL = _SESSION_BASE_SQL + """
+SELECT date_trunc('hour', make_timestamp(s.session_start * 1000000)) AS hour_start, count(*) AS sessions,
+       avg(s.session_length) AS avg_length, avg(u.unique_hits) AS avg_unique_hits
+FROM summary s JOIN unique_hits u USING (session_id) GROUP BY ALL
+"""
+
+IP_SESSION_FEATURES_SQL = _SESSION_BASE_SQL + """
+SELECT s.client_ip, count(*) AS sessions, avg(s.session_length) AS avg_length, max(s.session_length) AS max_length,
+       CAST(sum(s.counts) AS BIGINT) AS hits, avg(u.unique_hits) AS avg_unique_hits,
+       count(DISTINCT s.user_agent) AS agents, min(s.session_start) AS first_start
+FROM summary s JOIN unique_hits u USING (session_id) GROUP BY ALL
+"""
+
+SESSION_INTERVAL_SWEEP_SQL = """
+WITH parsed AS (
+  SELECT split_part(client, ':', 1) AS client_ip, user_agent, epoch_us("timestamp") // 1000000 AS t
+  FROM elb_requests WHERE "timestamp" IS NOT NULL AND client IS NOT NULL AND user_agent IS NOT NULL
+),
+anchored AS (
+  SELECT *, min(t) OVER (PARTITION BY client_ip, user_agent) AS t0 FROM parsed
+),
+intervals AS (SELECT unnest([300, 600, 900, 1800, 3600]) AS i),
+spans AS (
+  SELECT i, client_ip, user_agent, t0, max(t) AS te FROM anchored, intervals GROUP BY ALL
+),
+grid AS (
+  SELECT s.i, s.client_ip, s.user_agent, s.t0 + g.k * s.i AS ws
+  FROM spans s, LATERAL (SELECT unnest(generate_series(0, (s.te - s.t0) // s.i + 1)) AS k) g
+),
+sess AS (
+  SELECT g.i, g.client_ip, g.user_agent, g.ws, max(a.t) - min(a.t) AS len
+  FROM grid g JOIN anchored a ON a.client_ip = g.client_ip AND a.user_agent = g.user_agent
+   AND a.t BETWEEN g.ws AND g.ws + g.i
+  GROUP BY ALL
+)
+SELECT CAST(i AS INTEGER) AS interval_s, count(*) AS sessions, avg(len) AS avg_length FROM sess GROUP BY i
+"""
+
+DEDUPED_SESSION_SUMMARY_SQL = _SESSION_BASE_SQL.replace(
+    "FROM elb_requests", "FROM (SELECT DISTINCT * FROM elb_requests)"
+) + """
+SELECT client_ip, user_agent, window_start, session_start, session_end, counts, session_length FROM summary
+"""
+
+BOUNDARY_HIT_AUDIT_SQL = _SESSION_BASE_SQL + """
+, valid AS (
+  SELECT p.t, v.ts FROM parsed p JOIN visitors v USING (client_ip, user_agent)
+  WHERE p.t IS NOT NULL AND p.client_ip IS NOT NULL AND p.user_agent IS NOT NULL
+)
+SELECT (SELECT count(*) FROM valid) AS valid_hits,
+       (SELECT count(*) FROM valid WHERE t > ts AND (t - ts) % 900 = 0) AS boundary_hits,
+       (SELECT count(*) FROM sessionized) AS sessionized_rows,
+       (SELECT count(*) FROM summary) AS sessions,
+       (SELECT count(*) FROM summary WHERE session_start = window_start + 900) AS boundary_only_sessions
+"""
+
+EMPTY_WINDOW_AUDIT_SQL = _SESSION_BASE_SQL + """
+SELECT (SELECT count(*) FROM visitors) AS visitors,
+       (SELECT count(*) FROM grid) AS grid_rows,
+       (SELECT count(*) FROM summary) AS sessions,
+       (SELECT count(*) FROM grid) - (SELECT count(*) FROM summary) AS empty_windows
+"""
+
+SHARED_IP_AGENTS_SQL = _SESSION_BASE_SQL + """
+, hits AS (
+  SELECT client_ip, count(DISTINCT user_agent) AS agents, count(*) AS hits FROM parsed
+  WHERE t IS NOT NULL AND client_ip IS NOT NULL AND user_agent IS NOT NULL GROUP BY client_ip
+)
+SELECT h.client_ip, h.agents, h.hits, coalesce(s.sessions, 0) AS sessions
+FROM hits h LEFT JOIN (SELECT client_ip, count(*) AS sessions FROM summary GROUP BY client_ip) s USING (client_ip)
+WHERE h.agents >= 2
+"""
