@@ -150,8 +150,7 @@ def shared_ip_agents(spark: SparkSession, base_dir: str) -> DataFrame:
 # They build sessions the slow, literal way (a grid of candidate windows joined
 # to hits on a time range), which checks the window arithmetic above.
 
-_SESSION_BASE_SQL = """
-WITH parsed AS (
+_REQUESTS_PARSED_SQL = """
   SELECT "timestamp", elb,
          split_part(client, ':', 1) AS client_ip,
          try_cast(string_split(client, ':')[2] AS INTEGER) AS client_port,
@@ -165,7 +164,11 @@ WITH parsed AS (
          user_agent, ssl_cipher, ssl_protocol,
          epoch_us("timestamp") // 1000000 AS t
   FROM elb_requests
-),
+"""
+
+# Visitors, candidate windows, sessionized hits, summaries and distinct URLs,
+# over a CTE named parsed that has the parsed-log columns and t.
+_SESSION_CTES_SQL = """
 visitors AS (
   SELECT client_ip, user_agent, min(t) AS ts, max(t) AS te,
          row_number() OVER (ORDER BY client_ip ASC NULLS FIRST, user_agent ASC NULLS FIRST) - 1 AS client_id
@@ -197,6 +200,9 @@ unique_hits AS (
 )
 """
 
+_SESSION_BASE_SQL = "WITH parsed AS (" + _REQUESTS_PARSED_SQL + "),\n" + _SESSION_CTES_SQL
+
+
 VISITOR_SPANS_SQL = _SESSION_BASE_SQL + """
 SELECT client_ip, user_agent, ts AS timestamp_start, te AS timestamp_end FROM visitors
 """

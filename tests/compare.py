@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,6 +33,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).value // 1000 if v.tzinfo is None else pd.Timestamp(v).tz_convert("UTC").value // 1000
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).value // 1000
     if hasattr(v, "item"):
         return v.item()
     return v
