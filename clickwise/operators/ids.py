@@ -3,44 +3,48 @@
 A key is the row's 0-based position in ascending order of its natural key
 (NULLs first, strings in byte order).  That value depends only on the data, so
 it is the same on every run and under any partitioning, and two rows never
-share one.  The rows are range-partitioned and sorted in parallel; the only
-single-task step adds up the row counts of the sorted partitions, a table with
-one row per partition.
+share one.  The rows are range-partitioned and sorted in parallel; only the
+row count of each sorted partition, one number per partition, reaches the
+driver, which turns them into each partition's first rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.storage import checkpoint_root
+from clickwise.storage import fresh_dir
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Add ``id_col``: each row's rank in ascending order of ``keys``.
 
     ``df`` must hold each key combination at most once.  The sorted and tagged
-    rows are checkpointed, so the partition sizes and the rows they number come
-    from the same sort even if an executor is lost.
+    rows are written once as a table below the checkpoint folder and read
+    back, so the partition sizes and the rows they number come from the same
+    sort even if an executor is lost, and the input is computed only once.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     order = [F.col(k).asc_nulls_first() for k in keys]
-    tagged = (
+    path = fresh_dir(spark, "numbered")
+    (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sorted partition: running totals give each partition's first rank.
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
+        .write.parquet(path)
     )
+    tagged = spark.read.parquet(path)
+    # One count per sorted partition; the running totals are each partition's
+    # first rank.  The list is as long as the number of sort partitions.
+    sizes = dict(tagged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    first_ranks = F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")])
+    first_rank = F.element_at(first_ranks, F.col("_part") + 1)
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     position = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_offset") + position).alias(id_col)
-    )
+    return tagged.select(*df.columns, (first_rank + position).alias(id_col))

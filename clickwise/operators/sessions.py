@@ -190,12 +190,13 @@ class Sessions:
 
 
 def summarize(windowed: DataFrame, interval: int) -> DataFrame:
-    """Session summaries from hit-window rows (``client_id, k, t0, t`` and visitor)."""
+    """Session summaries from hit-window rows (``client_id, k, t0, t`` and visitor).
+
+    The visitor strings are grouping keys rather than aggregated values, so
+    the aggregation stays a hash aggregation combined map-side.
+    """
     del interval
-    agg = windowed.groupBy("client_id", "k").agg(
-        F.any_value("client_ip").alias("client_ip"),
-        F.any_value("user_agent").alias("user_agent"),
-        F.any_value("window_start").alias("window_start"),
+    agg = windowed.groupBy(*VISITOR, "client_id", "k", "window_start").agg(
         F.count(F.lit(1)).alias("counts"),
         F.min("t").alias("session_start"),
         F.max("t").alias("session_end"),
@@ -213,11 +214,8 @@ def summarize(windowed: DataFrame, interval: int) -> DataFrame:
 
 
 def url_first_hits(windowed: DataFrame) -> DataFrame:
-    agg = windowed.groupBy("client_id", "k", "request_url").agg(
-        F.any_value("client_ip").alias("client_ip"),
-        F.any_value("user_agent").alias("user_agent"),
-        F.any_value("window_start").alias("window_start"),
-        F.min("t").alias("first_hit"),
+    agg = windowed.groupBy(*VISITOR, "client_id", "k", "window_start", "request_url").agg(
+        F.min("t").alias("first_hit")
     )
     return agg.select(
         session_id(F.col("client_id"), F.col("k")).alias("session_id"),
@@ -229,12 +227,9 @@ def url_first_hits(windowed: DataFrame) -> DataFrame:
 
 
 def count_unique_urls(first_hits: DataFrame) -> DataFrame:
-    return first_hits.groupBy("session_id").agg(
-        F.any_value("client_ip").alias("client_ip"),
-        F.any_value("user_agent").alias("user_agent"),
-        F.any_value("window_start").alias("window_start"),
-        F.count("request_url").alias("unique_hits"),
-    ).select("session_id", *VISITOR, "window_start", "unique_hits")
+    return first_hits.groupBy("session_id", *VISITOR, "window_start").agg(
+        F.count("request_url").alias("unique_hits")
+    )
 
 
 def interval_sweep(sessions: Sessions, intervals: tuple[int, ...]) -> DataFrame:

@@ -73,9 +73,17 @@ REPORT_SCHEMAS = {
 }
 
 
-def well_formed_hits(lines: DataFrame) -> DataFrame:
-    """Parsed lines that are well-formed; malformed lines contribute nothing."""
-    return parse.parse_lines(lines).where(~F.col("corrupt"))
+def well_formed_hits(lines: DataFrame, parsed_path: str | None = None) -> DataFrame:
+    """Parsed lines that are well-formed; malformed lines contribute nothing.
+
+    With ``parsed_path`` the parsed log is first stored there as a Parquet
+    table, so the raw text is tokenized once however often the hits are read.
+    """
+    parsed = parse.parse_lines(lines)
+    if parsed_path is not None:
+        parsed.write.mode("errorifexists").parquet(parsed_path)
+        parsed = lines.sparkSession.read.parquet(parsed_path)
+    return parsed.where(~F.col("corrupt"))
 
 
 class ReportSet:
@@ -102,20 +110,14 @@ class ReportSet:
         return self.sessionized.select(*SESSIONIZED_LOG_COLUMNS)
 
     def summary(self) -> DataFrame:
-        return self.sessionized.groupBy("session_id").agg(
-            F.any_value("client_ip").alias("client_ip"),
-            F.any_value("user_agent").alias("user_agent"),
+        return self.sessionized.groupBy("session_id", "client_ip", "user_agent").agg(
             (F.max("timestamp") - F.min("timestamp")).alias("session_length"),
         )
 
     def unique_hits(self) -> DataFrame:
-        per_url = self.sessionized.groupBy("session_id", "request_url").agg(
-            F.any_value("client_ip").alias("client_ip"), F.any_value("user_agent").alias("user_agent")
-        )
-        return per_url.groupBy("session_id").agg(
-            F.any_value("client_ip").alias("client_ip"),
-            F.any_value("user_agent").alias("user_agent"),
-            F.count("request_url").alias("unique_hits"),
+        per_url = self.sessionized.select("session_id", "client_ip", "user_agent", "request_url").distinct()
+        return per_url.groupBy("session_id", "client_ip", "user_agent").agg(
+            F.count("request_url").alias("unique_hits")
         )
 
     def engaged_user(self, k: int = 10) -> DataFrame:
@@ -151,7 +153,7 @@ def run_report_batch(spark: SparkSession, lines: DataFrame, root: str, interval:
     from the files: the sum of ``timestamp``, of ``unique_hits``, of
     ``length``, and the ``avg_length`` value.
     """
-    reports = ReportSet(well_formed_hits(lines), interval)
+    reports = ReportSet(well_formed_hits(lines, f"{root.rstrip('/')}/_parsed_log"), interval)
     reports.persist()
     try:
         for name in REPORT_SCHEMAS:
@@ -184,7 +186,7 @@ def report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _single_report(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     root = storage.fresh_dir(spark, "reports")
-    reports = ReportSet(well_formed_hits(tables.log_lines(spark, base_dir)))
+    reports = ReportSet(well_formed_hits(tables.log_lines(spark, base_dir), f"{root}/_parsed_log"))
     write_report(reports, name, root)
     return read_report(spark, root, name)
 
