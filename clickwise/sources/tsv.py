@@ -1,9 +1,10 @@
-"""Tab-separated text folders with a header line, readable back without loss.
+r"""Tab-separated text folders with a header line, readable back without loss.
 
 Values are quoted only when needed and quotes inside are doubled.  NULL is
-written as an unquoted empty field and an empty string as ``""``, so the two
-stay apart on the way back; leading and trailing spaces are kept.  Times are
-written in UTC with microseconds.  An existing folder is an error.
+written as ``\N`` and an empty string as ``""``, so the two stay apart on the
+way back (a text value of exactly ``\N`` would read back as NULL); leading
+and trailing spaces are kept.  Times are written in UTC with microseconds.
+An existing folder is an error.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ TSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "header": "true",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
