@@ -97,3 +97,24 @@ def parse_timestamp(text: Column) -> Column:
         text.rlike(TIMESTAMP_PATTERN),
         F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)),
     )
+
+
+# UTC calendar fields computed from epoch seconds, so they do not depend on the
+# session time zone.
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """The timestamp cut down to a whole multiple of ``seconds`` since the epoch (UTC)."""
+    s = F.unix_seconds(ts)
+    return F.timestamp_seconds(s - F.pmod(s, F.lit(seconds)))
+
+
+def utc_date(ts: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(3600)).cast("int")
+
+
+def utc_minute_of_day(ts: Column) -> Column:
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(60)).cast("int")

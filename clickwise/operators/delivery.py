@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.functions.fields import utc_floor
 from clickwise.operators import skew
 from clickwise.operators.dimensions import broadcast_if_small
 
@@ -54,7 +55,7 @@ def zone_load(requests: DataFrame, log_files: DataFrame, lb_nodes: DataFrame) ->
     """
     per_file_hour = (
         requests.where(F.col("timestamp").isNotNull())
-        .groupBy("log_file", F.date_trunc("hour", "timestamp").alias("hour_start"))
+        .groupBy("log_file", utc_floor(F.col("timestamp"), 3600).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     nodes = broadcast_if_small(lb_nodes.select("node_ip", "zone"))

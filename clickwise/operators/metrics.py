@@ -88,7 +88,7 @@ def hourly_sessions(summary: DataFrame, unique: DataFrame) -> DataFrame:
     joined = summary.select("session_id", "session_start", "session_length").join(
         unique.select("session_id", "unique_hits"), "session_id"
     )
-    hour = F.date_trunc("hour", F.timestamp_seconds(F.col("session_start")))
+    hour = F.timestamp_seconds(F.col("session_start") - F.pmod(F.col("session_start"), F.lit(3600)))
     return joined.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("session_length").alias("avg_length"),

@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.functions.fields import utc_date, utc_hour
 from clickwise.operators.skew import row_salt
 
 PARTITION_COLUMNS = ("event_date", "event_hour")
 
 
 def with_hour_partitions(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("event_date", F.to_date("timestamp")).withColumn(
-        "event_hour", F.hour("timestamp").cast("int")
+    return requests.withColumn("event_date", utc_date(F.col("timestamp"))).withColumn(
+        "event_hour", utc_hour(F.col("timestamp"))
     )
 
 
