@@ -136,20 +136,41 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     return requests.select(*split_compound(requests), "log_file")
 
 
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty line with its typed fields, ``corrupt`` and ``reason``.
+
+    One tokenization serves both the parsed table and the quarantine: the
+    parsed columns come from ``parsed_from_validated`` and the quarantine
+    from ``quarantine_from_validated``.
+    """
+    keep = ("log_file", "line_no", "line")
+    typed = _typed(_text_fields(lines, keep), keep)
+    corrupt = ~(F.col("_shaped") & F.col("_values_ok"))
+    return typed.select(
+        *keep,
+        *[F.when(~corrupt, F.col(n)).alias(n) for n in fx.RAW_FIELDS],
+        corrupt.alias("corrupt"),
+        F.when(~F.col("_shaped"), F.lit("fields"))
+        .when(~F.col("_values_ok"), F.lit("value"))
+        .alias("reason"),
+    )
+
+
+def parsed_from_validated(validated: DataFrame) -> DataFrame:
+    return validated.select(*split_compound(validated), "log_file", "line_no", "corrupt")
+
+
+def quarantine_from_validated(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("corrupt")).select("log_file", "line_no", "line", "reason")
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Malformed non-empty lines with the reason they failed.
 
     ``fields`` when the line does not split into 15 fields with closed quotes,
     else ``value`` when its time or a numeric field does not parse.
     """
-    keep = ("log_file", "line_no", "line")
-    typed = _typed(_text_fields(lines, keep), keep)
-    return typed.where(~(F.col("_shaped") & F.col("_values_ok"))).select(
-        "log_file",
-        "line_no",
-        "line",
-        F.when(~F.col("_shaped"), F.lit("fields")).otherwise(F.lit("value")).alias("reason"),
-    )
+    return quarantine_from_validated(validate_lines(lines))
 
 
 # Field types of a raw line as a CSV reader sees them, plus its corrupt-record column.

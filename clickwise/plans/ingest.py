@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +63,18 @@ def log_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def corrupt_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split raw lines into the parsed table and a quarantine; return the quarantine.
 
-    Both tables come from one tokenization of each line: the parsed rows are
-    written first, then the malformed lines with their reason.
+    Each line is tokenized and typed once; that result is persisted while the
+    well-formed rows are written to the parsed table and the malformed lines,
+    with their reason, to the quarantine.
     """
     lines = tables.log_lines(spark, base_dir)
     root = storage.fresh_dir(spark, "validated_log")
-    parsed = parse.parse_lines(lines)
-    write_parsed(parsed.where(~F.col("corrupt")), f"{root}/parsed")
-    parse.quarantine_lines(lines).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    validated = parse.validate_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parsed(parse.parsed_from_validated(validated).where(~F.col("corrupt")), f"{root}/parsed")
+        parse.quarantine_from_validated(validated).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    finally:
+        validated.unpersist()
     return spark.read.parquet(f"{root}/quarantine")
 
 
