@@ -69,10 +69,9 @@ def top_sessions_by_hits(summary: DataFrame, unique: DataFrame, k: int = 10) ->
     joined to the URL counts.
     """
     order = [F.desc("counts"), F.asc("client_ip"), F.asc("user_agent"), F.asc("window_start")]
-    top = summary.orderBy(*order).limit(k).select(
-        "session_id", "client_ip", "user_agent", "window_start", "counts"
-    )
-    joined = top.join(unique.select("session_id", "unique_hits"), "session_id", "left")
+    session = ["client_ip", "user_agent", "window_start"]
+    top = summary.orderBy(*order).limit(k).select(*session, "counts")
+    joined = top.join(unique.select(*session, "unique_hits"), session, "left")
     return joined.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "client_ip",
@@ -85,8 +84,9 @@ def top_sessions_by_hits(summary: DataFrame, unique: DataFrame, k: int = 10) ->
 
 def hourly_sessions(summary: DataFrame, unique: DataFrame) -> DataFrame:
     """Sessions, mean length and mean distinct URLs per UTC hour of first hit."""
-    joined = summary.select("session_id", "session_start", "session_length").join(
-        unique.select("session_id", "unique_hits"), "session_id"
+    session = ["client_ip", "user_agent", "window_start"]
+    joined = summary.select(*session, "session_start", "session_length").join(
+        unique.select(*session, "unique_hits"), session
     )
     hour = F.timestamp_seconds(F.col("session_start") - F.pmod(F.col("session_start"), F.lit(3600)))
     return joined.groupBy(hour.alias("hour_start")).agg(
@@ -98,7 +98,8 @@ def hourly_sessions(summary: DataFrame, unique: DataFrame) -> DataFrame:
 
 def ip_session_features(summary: DataFrame, unique: DataFrame) -> DataFrame:
     """Per-address session features for the per-address predictions."""
-    joined = summary.join(unique.select("session_id", "unique_hits"), "session_id")
+    session = ["client_ip", "user_agent", "window_start"]
+    joined = summary.join(unique.select(*session, "unique_hits"), session)
     return joined.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("session_length").alias("avg_length"),

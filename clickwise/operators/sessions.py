@@ -80,12 +80,15 @@ class Sessions:
     """Sessions of one parsed log at one interval.
 
     ``parsed`` has the parsed-log columns.  ``visitor_table`` (spans and ids)
-    is computed once on first use and shared by every derived table.
+    is computed once on first use and shared by every derived table.  With
+    ``ids`` false the tables carry no ``session_id`` or ``client_id``, and the
+    visitors are not numbered, which saves the sort of the visitor table.
     """
 
     parsed: DataFrame
     interval: int = DEFAULT_INTERVAL
     rows_per_task: int | None = None
+    ids: bool = True
     _visitors: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
@@ -96,7 +99,7 @@ class Sessions:
     @property
     def visitor_table(self) -> DataFrame:
         if self._visitors is None:
-            self._visitors = visitors(self.parsed)
+            self._visitors = visitors(self.parsed) if self.ids else visitor_spans(self.parsed)
         return self._visitors
 
     def anchors(self) -> DataFrame:
@@ -104,7 +107,11 @@ class Sessions:
         v = self.visitor_table
         return v.where(
             F.col("client_ip").isNotNull() & F.col("user_agent").isNotNull() & F.col("timestamp_start").isNotNull()
-        ).select(*VISITOR, "client_id", F.col("timestamp_start").alias("t0"), "hits")
+        ).select(*VISITOR, *self.id_columns, F.col("timestamp_start").alias("t0"), "hits")
+
+    @property
+    def id_columns(self) -> tuple[str, ...]:
+        return ("client_id",) if self.ids else ()
 
     def anchored(self, hits: DataFrame) -> DataFrame:
         """Attach ``client_id`` and ``t0`` to valid hits, splitting hot visitors."""
@@ -176,34 +183,40 @@ class Sessions:
     def summary(self, closed: bool = True) -> DataFrame:
         """Hit count, first and last hit and length of every non-empty session."""
         hits = valid_hits(self.parsed).select(*VISITOR, "t")
-        return summarize(self.windowed(self.anchored(hits), closed), self.interval)
+        return summarize(self.windowed(self.anchored(hits), closed), self.interval, self.ids)
 
     def url_first_hits(self) -> DataFrame:
         """One row per session and URL (NULL included) with its earliest hit."""
         hits = valid_hits(self.parsed).select(*VISITOR, "t", "request_url")
         rows = self.windowed(self.anchored(hits))
-        return url_first_hits(rows)
+        return url_first_hits(rows, self.ids)
 
     def unique_urls(self) -> DataFrame:
         """Number of distinct non-NULL URLs per session."""
-        return count_unique_urls(self.url_first_hits())
+        return count_unique_urls(self.url_first_hits(), self.ids)
+
 
+def _id_columns(ids: bool) -> list[Column]:
+    if not ids:
+        return []
+    return [session_id(F.col("client_id"), F.col("k")).alias("session_id"), F.col("client_id")]
 
-def summarize(windowed: DataFrame, interval: int) -> DataFrame:
-    """Session summaries from hit-window rows (``client_id, k, t0, t`` and visitor).
+
+def summarize(windowed: DataFrame, interval: int, ids: bool = True) -> DataFrame:
+    """Session summaries from hit-window rows (``k, t0, t``, visitor, maybe ``client_id``).
 
     The visitor strings are grouping keys rather than aggregated values, so
     the aggregation stays a hash aggregation combined map-side.
     """
     del interval
-    agg = windowed.groupBy(*VISITOR, "client_id", "k", "window_start").agg(
+    keys = [*VISITOR, *(["client_id"] if ids else []), "k", "window_start"]
+    agg = windowed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("counts"),
         F.min("t").alias("session_start"),
         F.max("t").alias("session_end"),
     )
     return agg.select(
-        session_id(F.col("client_id"), F.col("k")).alias("session_id"),
-        "client_id",
+        *_id_columns(ids),
         *VISITOR,
         "window_start",
         "session_start",
@@ -213,12 +226,11 @@ def summarize(windowed: DataFrame, interval: int) -> DataFrame:
     )
 
 
-def url_first_hits(windowed: DataFrame) -> DataFrame:
-    agg = windowed.groupBy(*VISITOR, "client_id", "k", "window_start", "request_url").agg(
-        F.min("t").alias("first_hit")
-    )
+def url_first_hits(windowed: DataFrame, ids: bool = True) -> DataFrame:
+    keys = [*VISITOR, *(["client_id"] if ids else []), "k", "window_start", "request_url"]
+    agg = windowed.groupBy(*keys).agg(F.min("t").alias("first_hit"))
     return agg.select(
-        session_id(F.col("client_id"), F.col("k")).alias("session_id"),
+        *_id_columns(ids)[:1],
         *VISITOR,
         "window_start",
         "request_url",
@@ -226,10 +238,9 @@ def url_first_hits(windowed: DataFrame) -> DataFrame:
     )
 
 
-def count_unique_urls(first_hits: DataFrame) -> DataFrame:
-    return first_hits.groupBy("session_id", *VISITOR, "window_start").agg(
-        F.count("request_url").alias("unique_hits")
-    )
+def count_unique_urls(first_hits: DataFrame, ids: bool = True) -> DataFrame:
+    keys = [*(["session_id"] if ids else []), *VISITOR, "window_start"]
+    return first_hits.groupBy(*keys).agg(F.count("request_url").alias("unique_hits"))
 
 
 def interval_sweep(sessions: Sessions, intervals: tuple[int, ...]) -> DataFrame:
@@ -237,7 +248,7 @@ def interval_sweep(sessions: Sessions, intervals: tuple[int, ...]) -> DataFrame:
 
     Hits meet their visitor's anchor once; each hit row is then expanded to
     one row per interval (two on a boundary), and a single aggregation keyed
-    by interval, visitor id and window index yields all the summaries.
+    by interval, visitor and window index yields all the summaries.
     """
     lengths = [check_interval(i) for i in intervals]
     hits = valid_hits(sessions.parsed).select(*VISITOR, "t")
@@ -248,7 +259,7 @@ def interval_sweep(sessions: Sessions, intervals: tuple[int, ...]) -> DataFrame:
     k = F.floor(d / F.col("interval_s")).cast("long")
     ks = F.when((d > 0) & (d % F.col("interval_s") == 0), F.array(k - 1, k)).otherwise(F.array(k))
     rows = anchored.withColumn("k", F.explode(ks))
-    per_session = rows.groupBy("interval_s", "client_id", "k").agg(
+    per_session = rows.groupBy("interval_s", *VISITOR, "k").agg(
         (F.max("t") - F.min("t")).alias("session_length")
     )
     found = per_session.groupBy("interval_s").agg(

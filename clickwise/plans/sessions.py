@@ -15,8 +15,17 @@ from clickwise.operators.sessions import VISITOR, Sessions
 from clickwise.sources import tables
 
 
-def request_sessions(spark: SparkSession, base_dir: str, interval: int = 900) -> Sessions:
-    return Sessions(parsed_requests(tables.requests(spark, base_dir)), interval)
+def request_sessions(spark: SparkSession, base_dir: str, interval: int = 900, ids: bool = True) -> Sessions:
+    return Sessions(parsed_requests(tables.requests(spark, base_dir)), interval, ids=ids)
+
+
+def plain_sessions(spark: SparkSession, base_dir: str) -> Sessions:
+    """Sessions for reports that show no ids, so visitors need no numbering."""
+    return request_sessions(spark, base_dir, ids=False)
+
+
+def plain_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plain_sessions(spark, base_dir).summary()
 
 
 def visitor_spans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,57 +68,57 @@ def unique_url_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ip_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.ip_engagement(session_summary(spark, base_dir))
+    return metrics.ip_engagement(plain_summary(spark, base_dir))
 
 
 def most_engaged_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.most_engaged(session_summary(spark, base_dir)).select(
+    return metrics.most_engaged(plain_summary(spark, base_dir)).select(
         F.col("rank").cast("int"), "client_ip", "length"
     )
 
 
 def avg_session_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.average_length(session_summary(spark, base_dir))
+    return metrics.average_length(plain_summary(spark, base_dir))
 
 
 
 def half_open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Session summaries with half-open windows: each hit in exactly one session."""
-    return request_sessions(spark, base_dir).summary(closed=False).select(
+    return plain_sessions(spark, base_dir).summary(closed=False).select(
         *VISITOR, "window_start", "session_start", "session_end", "counts", "session_length"
     )
 
 
 def session_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.length_histogram(session_summary(spark, base_dir))
+    return metrics.length_histogram(plain_summary(spark, base_dir))
 
 
 def unique_hits_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.unique_hits_distribution(unique_url_hits(spark, base_dir))
+    return metrics.unique_hits_distribution(plain_sessions(spark, base_dir).unique_urls())
 
 
 def sessions_per_visitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.sessions_per_visitor(session_summary(spark, base_dir))
+    return metrics.sessions_per_visitor(plain_summary(spark, base_dir))
 
 
 def avg_session_length_per_ip(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.avg_length_per_ip(session_summary(spark, base_dir))
+    return metrics.avg_length_per_ip(plain_summary(spark, base_dir))
 
 
 def top_sessions_by_hits(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = request_sessions(spark, base_dir)
+    s = plain_sessions(spark, base_dir)
     return metrics.top_sessions_by_hits(s.summary(), s.unique_urls()).select(
         F.col("rank").cast("int"), "client_ip", "user_agent", "window_start", "counts", "unique_hits"
     )
 
 
 def hourly_session_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = request_sessions(spark, base_dir)
+    s = plain_sessions(spark, base_dir)
     return metrics.hourly_sessions(s.summary(), s.unique_urls())
 
 
 def ip_session_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = request_sessions(spark, base_dir)
+    s = plain_sessions(spark, base_dir)
     return metrics.ip_session_features(s.summary(), s.unique_urls())
 
 
@@ -117,13 +126,13 @@ def session_interval_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions and mean length at windows of 5, 10, 15, 30 and 60 minutes."""
     from clickwise.operators.sessions import interval_sweep
 
-    return interval_sweep(request_sessions(spark, base_dir), (300, 600, 900, 1800, 3600))
+    return interval_sweep(plain_sessions(spark, base_dir), (300, 600, 900, 1800, 3600))
 
 
 def deduped_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Session summaries after dropping repeated deliveries and repeated lines."""
     distinct = tables.requests(spark, base_dir).distinct()
-    return Sessions(parsed_requests(distinct)).summary().select(
+    return Sessions(parsed_requests(distinct), ids=False).summary().select(
         *VISITOR, "window_start", "session_start", "session_end", "counts", "session_length"
     )
 
@@ -131,19 +140,19 @@ def deduped_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def boundary_hit_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     from clickwise.operators.audits import boundary_hits
 
-    return boundary_hits(request_sessions(spark, base_dir))
+    return boundary_hits(plain_sessions(spark, base_dir))
 
 
 def empty_window_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     from clickwise.operators.audits import empty_windows
 
-    return empty_windows(request_sessions(spark, base_dir))
+    return empty_windows(plain_sessions(spark, base_dir))
 
 
 def shared_ip_agents(spark: SparkSession, base_dir: str) -> DataFrame:
     from clickwise.operators.audits import shared_addresses
 
-    return shared_addresses(request_sessions(spark, base_dir))
+    return shared_addresses(plain_sessions(spark, base_dir))
 
 
 # --- DuckDB statements of the same results, over views named after the tables.
