@@ -62,45 +62,33 @@ def avg_length_per_ip(summary: DataFrame) -> DataFrame:
     )
 
 
-def top_sessions_by_hits(summary: DataFrame, unique: DataFrame, k: int = 10) -> DataFrame:
+def top_sessions_by_hits(sessions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest sessions with their distinct URL counts.
 
-    The top ``k`` is taken from the summary first; only those ``k`` rows are
-    joined to the URL counts.
+    ``sessions`` are summaries carrying ``unique_hits``.
     """
     order = [F.desc("counts"), F.asc("client_ip"), F.asc("user_agent"), F.asc("window_start")]
-    session = ["client_ip", "user_agent", "window_start"]
-    top = summary.orderBy(*order).limit(k).select(*session, "counts")
-    joined = top.join(unique.select(*session, "unique_hits"), session, "left")
-    return joined.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
-        "client_ip",
-        "user_agent",
-        "window_start",
-        "counts",
-        "unique_hits",
+    return top_k(
+        sessions.select("client_ip", "user_agent", "window_start", "counts", "unique_hits"), order, k
     )
 
 
-def hourly_sessions(summary: DataFrame, unique: DataFrame) -> DataFrame:
+def hourly_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions, mean length and mean distinct URLs per UTC hour of first hit."""
-    session = ["client_ip", "user_agent", "window_start"]
-    joined = summary.select(*session, "session_start", "session_length").join(
-        unique.select(*session, "unique_hits"), session
-    )
     hour = F.timestamp_seconds(F.col("session_start") - F.pmod(F.col("session_start"), F.lit(3600)))
-    return joined.groupBy(hour.alias("hour_start")).agg(
+    return sessions.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("session_length").alias("avg_length"),
         F.avg("unique_hits").alias("avg_unique_hits"),
     )
 
 
-def ip_session_features(summary: DataFrame, unique: DataFrame) -> DataFrame:
-    """Per-address session features for the per-address predictions."""
-    session = ["client_ip", "user_agent", "window_start"]
-    joined = summary.join(unique.select(*session, "unique_hits"), session)
-    return joined.groupBy("client_ip").agg(
+def ip_session_features(sessions: DataFrame) -> DataFrame:
+    """Per-address session features for the per-address predictions.
+
+    ``sessions`` are summaries carrying ``unique_hits``.
+    """
+    return sessions.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("session_length").alias("avg_length"),
         F.max("session_length").alias("max_length"),

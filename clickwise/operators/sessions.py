@@ -195,6 +195,36 @@ class Sessions:
         """Number of distinct non-NULL URLs per session."""
         return count_unique_urls(self.url_first_hits(), self.ids)
 
+    def summary_with_urls(self) -> DataFrame:
+        """Session summaries with ``unique_hits``, from one pass over the hits.
+
+        Hits are aggregated per session and URL, then per session, both
+        combined map-side, so summaries and distinct URL counts share one
+        anchor join.
+        """
+        hits = valid_hits(self.parsed).select(*VISITOR, "t", "request_url")
+        rows = self.windowed(self.anchored(hits))
+        keys = [*VISITOR, *self.id_columns, "k", "window_start"]
+        per_url = rows.groupBy(*keys, "request_url").agg(
+            F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last")
+        )
+        per_session = per_url.groupBy(*keys).agg(
+            F.sum("n").alias("counts"),
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.count("request_url").alias("unique_hits"),
+        )
+        return per_session.select(
+            *_id_columns(self.ids),
+            *VISITOR,
+            "window_start",
+            "session_start",
+            "session_end",
+            "counts",
+            (F.col("session_end") - F.col("session_start")).alias("session_length"),
+            "unique_hits",
+        )
+
 
 def _id_columns(ids: bool) -> list[Column]:
     if not ids:

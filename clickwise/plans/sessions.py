@@ -106,20 +106,17 @@ def avg_session_length_per_ip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_sessions_by_hits(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = plain_sessions(spark, base_dir)
-    return metrics.top_sessions_by_hits(s.summary(), s.unique_urls()).select(
+    return metrics.top_sessions_by_hits(plain_sessions(spark, base_dir).summary_with_urls()).select(
         F.col("rank").cast("int"), "client_ip", "user_agent", "window_start", "counts", "unique_hits"
     )
 
 
 def hourly_session_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = plain_sessions(spark, base_dir)
-    return metrics.hourly_sessions(s.summary(), s.unique_urls())
+    return metrics.hourly_sessions(plain_sessions(spark, base_dir).summary_with_urls())
 
 
 def ip_session_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = plain_sessions(spark, base_dir)
-    return metrics.ip_session_features(s.summary(), s.unique_urls())
+    return metrics.ip_session_features(plain_sessions(spark, base_dir).summary_with_urls())
 
 
 def session_interval_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
