@@ -1,6 +1,6 @@
-"""Joining facts to small reference tables behind an explicit size check.
+"""Joining facts to small lookup tables behind an explicit size check.
 
-A reference table (balancer nodes, backend instances, log-file notices) is
+A lookup table (balancer nodes, backend instances, log-file notices) is
 broadcast only after a bounded count shows it has at most ``max_rows`` rows;
 the count reads no more than ``max_rows + 1`` rows.  Beyond that the join
 stays a shuffle join, where adaptive execution may still split skewed keys.
