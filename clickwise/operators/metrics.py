@@ -97,3 +97,38 @@ def ip_session_features(sessions: DataFrame) -> DataFrame:
         F.count_distinct("user_agent").alias("agents"),
         F.min("session_start").alias("first_start"),
     )
+
+
+def bounce_rates(sessions: DataFrame) -> DataFrame:
+    """Per UTC hour of first hit: sessions, single-hit sessions and their share."""
+    hour = F.timestamp_seconds(F.col("session_start") - F.pmod(F.col("session_start"), F.lit(3600)))
+    agg = sessions.groupBy(hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("counts") == 1, 1)).alias("bounces")
+    )
+    return agg.withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+
+
+def entry_pages(first_hits: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` URLs that most often open a session.
+
+    A session's entry page is the URL of its earliest hit, the smallest URL
+    when several share that second; sessions whose first hit has no URL have
+    none.  The entry of each session is a ``min`` over ``(first_hit,
+    request_url)``, an aggregation combined map-side.
+    """
+    per_session = first_hits.where(F.col("request_url").isNotNull()).groupBy(
+        "client_ip", "user_agent", "window_start"
+    ).agg(
+        F.min(F.struct("first_hit", "request_url")).alias("entry"),
+        F.min("first_hit").alias("first"),
+    )
+    starts = first_hits.groupBy("client_ip", "user_agent", "window_start").agg(
+        F.min("first_hit").alias("first")
+    )
+    opened = per_session.join(starts, ["client_ip", "user_agent", "window_start", "first"])
+    counts = opened.groupBy(F.col("entry.request_url").alias("request_url")).agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    return top_k(counts, [F.desc("sessions"), F.asc("request_url")], k).select(
+        F.col("rank").cast("int"), "request_url", "sessions"
+    )

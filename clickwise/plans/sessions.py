@@ -152,6 +152,17 @@ def shared_ip_agents(spark: SparkSession, base_dir: str) -> DataFrame:
     return shared_addresses(plain_sessions(spark, base_dir))
 
 
+
+def bounce_rate_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of single-hit sessions among the sessions starting in each UTC hour."""
+    return metrics.bounce_rates(plain_summary(spark, base_dir))
+
+
+def entry_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty URLs that most often open a fixed-window session."""
+    return metrics.entry_pages(plain_sessions(spark, base_dir).url_first_hits())
+
+
 # --- DuckDB statements of the same results, over views named after the tables.
 # They build sessions the slow, literal way (a grid of candidate windows joined
 # to hits on a time range), which checks the window arithmetic above.
@@ -368,3 +379,24 @@ SELECT h.client_ip, h.agents, h.hits, coalesce(s.sessions, 0) AS sessions
 FROM hits h LEFT JOIN (SELECT client_ip, count(*) AS sessions FROM summary GROUP BY client_ip) s USING (client_ip)
 WHERE h.agents >= 2
 """
+
+BOUNCE_RATE_PER_HOUR_SQL = _SESSION_BASE_SQL + """
+SELECT make_timestamp((session_start - session_start % 3600) * 1000000) AS hour_start, count(*) AS sessions,
+       count(*) FILTER (WHERE counts = 1) AS bounces,
+       (count(*) FILTER (WHERE counts = 1)) / count(*) AS bounce_rate
+FROM summary GROUP BY ALL
+"""
+
+ENTRY_PAGES_SQL = _SESSION_BASE_SQL + """
+, firsts AS (
+  SELECT session_id, min(t) AS first FROM sessionized GROUP BY session_id
+),
+entries AS (
+  SELECT s.session_id, min(s.request_url) AS request_url
+  FROM sessionized s JOIN firsts f ON s.session_id = f.session_id AND s.t = f.first
+  WHERE s.request_url IS NOT NULL GROUP BY s.session_id
+),
+counted AS (SELECT request_url, count(*) AS sessions FROM entries GROUP BY request_url)
+SELECT CAST(row_number() OVER (ORDER BY sessions DESC, request_url) AS INTEGER) AS rank, request_url, sessions
+FROM counted ORDER BY rank LIMIT 20
+"""
