@@ -173,20 +173,23 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return quarantine_from_validated(validate_lines(lines))
 
 
-# Field types of a raw line as a CSV reader sees them, plus its corrupt-record column.
+# Field types of the original space-delimited reader of these logs, plus its
+# corrupt-record column: processing times as float and the status codes and
+# byte counts as int, so values outside those types null the field and flag
+# the line just as that reader did.
 PERMISSIVE_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("elb", T.StringType()),
         T.StructField("client", T.StringType()),
         T.StructField("backend", T.StringType()),
-        T.StructField("request_processing_time", T.DoubleType()),
-        T.StructField("backend_processing_time", T.DoubleType()),
-        T.StructField("response_processing_time", T.DoubleType()),
+        T.StructField("request_processing_time", T.FloatType()),
+        T.StructField("backend_processing_time", T.FloatType()),
+        T.StructField("response_processing_time", T.FloatType()),
         T.StructField("elb_status_code", T.IntegerType()),
         T.StructField("backend_status_code", T.IntegerType()),
-        T.StructField("received_bytes", T.LongType()),
-        T.StructField("sent_bytes", T.LongType()),
+        T.StructField("received_bytes", T.IntegerType()),
+        T.StructField("sent_bytes", T.IntegerType()),
         T.StructField("request", T.StringType()),
         T.StructField("user_agent", T.StringType()),
         T.StructField("ssl_cipher", T.StringType()),

@@ -90,6 +90,9 @@ def test_permissive_reader_keeps_partial_rows(spark):
     got = {r.line_no: r for r in parse.scan_lines_permissive(_lines(spark)).collect()}
     dash = got[list(CASES).index("dash_status") + 1]
     assert dash.corrupt and dash.elb == "partner-api-lb" and dash.elb_status_code is None
+    big = got[list(CASES).index("big_bytes") + 1]
+    assert big.corrupt and big.sent_bytes is None and big.user_agent == "Agent/1.0 (X11)"
+    assert not got[list(CASES).index("good") + 1].corrupt
 
 
 def test_text_files_compressed_split_and_numbered(spark, scratch):
