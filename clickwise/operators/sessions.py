@@ -9,12 +9,13 @@ time does not restart a window and activity does not extend it.
 The window of a hit follows from arithmetic on ``t - t0``, so the only join is
 the one that brings each visitor's ``t0`` and ids to its hits, and that join
 splits very active visitors over several tasks (see ``skew``).  Aggregations
-group by long ids, are combined map-side, and never collect a visitor's hits
-into one place.
+group by the visitor and window index as hash aggregations combined
+map-side, and never collect a visitor's hits into one place.
 
 Ids are deterministic and unique: ``client_id`` is the visitor's rank in
 sorted order over all visitors; ``session_id`` is ``client_id`` shifted left by
-``WINDOW_BITS`` bits plus the window index.
+``WINDOW_BITS`` bits plus the window index.  Reports that show no ids can
+skip the numbering of visitors (``Sessions(..., ids=False)``).
 """
 
 from __future__ import annotations
