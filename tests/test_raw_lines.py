@@ -119,3 +119,22 @@ def test_text_files_compressed_split_and_numbered(spark, scratch):
     assert by_file["b.log.gz"][11] == "" and by_file["b.log.gz"][12] == "garbage"
     scanned = parse.scan_lines(table)
     assert scanned.where(~F.col("corrupt")).count() == 3010
+
+
+def test_gzip_text_round_trip_of_the_lines_table(spark, scratch):
+    from clickwise.sources import tables
+    from compare import data_dir
+
+    lines = tables.log_lines(spark, data_dir("odd"))
+    folder = f"{scratch}/gz"
+    lines.select("line").repartition(5).write.option("compression", "gzip").text(folder)
+    back = read_log_text(spark, f"{folder}/*.gz")
+    assert back.where("line <> ''").count() == lines.where("line <> ''").count()
+    cols = [c for c in parse.PARSED_COLUMNS] + ["corrupt"]
+    from_text = parse.parse_lines(back).select(*cols)
+    from_table = parse.parse_lines(lines).select(*cols)
+    assert from_text.exceptAll(from_table).count() == 0
+    assert from_table.exceptAll(from_text).count() == 0
+    per_file = back.groupBy("log_file").agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi"),
+                                            F.count(F.lit(1)).alias("n"))
+    assert per_file.where("lo <> 1 OR hi <> n").count() == 0
