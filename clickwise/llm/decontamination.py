@@ -155,3 +155,12 @@ def find_contamination(
             F.col("n_hit").isNotNull().alias("contaminated"),
         )
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without those that contain a passage of a benchmark item."""
+    marked = docs.withColumn("_text", F.xxhash64("text"))
+    found = find_contamination(marked, items, keep=("doc_id", "_text")).where("contaminated")
+    found = broadcast_if_small(found.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_found")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_found"))
+    return marked.join(found, same, "left_anti").drop("_text")

@@ -129,3 +129,9 @@ def drawing_columns(docs: DataFrame) -> DataFrame:
             "draw": F.xxhash64("doc_id", "text"),
         }
     )
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: each of ``docs`` as often as the mix takes it."""
+    mixed = mix_sources(drawing_columns(docs))
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(*docs.columns)
