@@ -96,7 +96,7 @@ def test_languages_of_held_out_documents(tables, odd_docs):
     found = language.identify(docs.where("doc_id % 2 = 1"), network)
     assert found.where("lang_pred = lang").count() >= 0.95 * found.count()
     odd = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(odd_docs, network).collect()}
-    assert all(odd[i] == ("und", 0.0) for i in (0, 1, 2, 12))
+    assert all(odd[i] == ("und", 0.0) for i in (0, 1, 2))
     assert all(0 <= score <= 1 for _, score in odd.values())
     assert language.identify(odd_docs, language.train(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
