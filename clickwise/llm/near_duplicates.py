@@ -4,11 +4,14 @@ Two texts are near duplicates when their edit similarity is at least 0.8: one
 minus the number of words to insert, delete or replace, over the words of the
 longer text.  Each text gets ``SKETCHES`` sketches: the ``MINIMA`` smallest hashes
 of its five-word pieces, in text order, where a repeated piece counts by its
-occurrence.  Texts that share a sketch form a bucket.  Each member is compared
-with two members of its bucket, those with the smallest and the largest
-checksum, so a bucket of any size gives two pairs per member at most.  Pairs are
-aligned, and texts linked by similar pairs, directly or through others, form a
-class.  Exact copies are one text throughout.
+occurrence.  Texts that share a sketch form a bucket.
+
+Candidate pairs are aligned in two rounds.  First each text is compared with
+one other, the smallest by checksum in all its buckets, which settles most
+families of copies.  Texts linked by similar pairs, directly or through others,
+form a class.  Then, in each bucket that still holds several classes, a member of
+each is compared with two others of the bucket.  So a family of any size gives
+few pairs per text.  Exact copies are one text throughout.
 
 How sure a pair is to meet depends on how many five-word pieces it shares: at
 half of them, 98 in 100 pairs share a sketch.  Pairs near 0.8 with their edits
@@ -121,41 +124,75 @@ def text_id(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def similar_pairs(docs: DataFrame) -> DataFrame:
-    """``(a, b, similarity)`` for pairs of different texts by their ``text_id``, each pair once."""
-    spark = docs.sparkSession
-    texts = docs.where("text is not null").select(text_id(F.col("text")).alias("text_id"), F.col("text").cast("binary").alias("text"))
+def _sketch_members(texts: DataFrame) -> DataFrame:
+    """Store and return ``(text_id, sketch)`` for every sketch of every text."""
+    spark = texts.sparkSession
     path = fresh_dir(spark, "sketches")
     texts.mapInPandas(_sketched, "text_id binary, sketches array<long>").select(
         "text_id", F.explode("sketches").alias("sketch")
     ).write.parquet(path)
-    members = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _smallest_partners(members: DataFrame) -> DataFrame:
+    """Each text with the smallest text of all its buckets: one pair per text at most."""
+    smallest = members.groupBy("sketch").agg(F.min("text_id").alias("b"))
+    return members.join(smallest, "sketch").groupBy(F.col("text_id").alias("a")).agg(F.min("b").alias("b")).where("a != b")
+
+
+def _pairs_between_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """For buckets with several classes, a member of each class with the bucket's smallest and largest such member."""
+    spark = members.sparkSession
+    path = fresh_dir(spark, "open-buckets")
+    (
+        members.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
+        .groupBy("sketch", F.coalesce("label", "text_id").alias("label"))
+        .agg(F.min("text_id").alias("member"))
+        .write.parquet(path)
+    )
+    classes = spark.read.parquet(path)
     ends = (
-        members.groupBy("sketch")
-        .agg(F.min("text_id").alias("first"), F.max("text_id").alias("last"))
+        classes.groupBy("sketch")
+        .agg(F.min("member").alias("first"), F.max("member").alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    pairs = (
-        members.join(ends, "sketch")
-        .select("text_id", F.explode(F.array("first", "last")).alias("other"))
-        .where(F.col("text_id") != F.col("other"))
-        .select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b"))
+    return (
+        classes.join(ends, "sketch")
+        .select("member", F.explode(F.array("first", "last")).alias("other"))
+        .where(F.col("member") != F.col("other"))
+        .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
         .distinct()
     )
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store and return those of ``pairs`` (a, b) whose texts are near duplicates."""
+    spark = pairs.sparkSession
     path = fresh_dir(spark, "candidates")
     pairs.write.parquet(path)
     pairs = spark.read.parquet(path)
-
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     path = fresh_dir(spark, "candidate-texts")
     texts.join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(path)
     wanted = spark.read.parquet(path)
-    return (
+    path = fresh_dir(spark, "similar-pairs")
+    (
         pairs.join(wanted.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(wanted.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
         .mapInPandas(_aligned, "a binary, b binary, similarity double")
         .where(F.col("similarity") > 0)
+        .write.parquet(path)
     )
+    return spark.read.parquet(path)
+
+
+def text_classes(docs: DataFrame) -> DataFrame:
+    """``(node, label)`` for every text that has near duplicates: its ``text_id`` and that of its class."""
+    texts = docs.where("text is not null").select(text_id(F.col("text")).alias("text_id"), F.col("text").cast("binary").alias("text"))
+    members = _sketch_members(texts)
+    pairs = _similar(_smallest_partners(members), texts)
+    more = _similar(_pairs_between_classes(members, connected(pairs)), texts)
+    return connected(pairs.union(more))
 
 
 def connected(pairs: DataFrame) -> DataFrame:
@@ -190,7 +227,7 @@ def connected(pairs: DataFrame) -> DataFrame:
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_id, class_id, class_size)``, a row per document; ``class_id`` is its class's smallest doc_id."""
     spark = docs.sparkSession
-    labels = connected(similar_pairs(docs))
+    labels = text_classes(docs)
     path = fresh_dir(spark, "classes")
     ids = docs.select("doc_id", text_id(F.col("text")).alias("text_id"))
     ids.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left").select(
