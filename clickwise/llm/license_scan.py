@@ -55,15 +55,17 @@ PREFIX_SCHEMA = (
 
 
 def _template_words(text: Column, vocabulary: Sequence[str]) -> Column:
-    """``n_words`` and the places of vocabulary terms, in text order."""
+    """``n_words`` and the places of vocabulary terms, in text order.
+
+    The Kelvin sign is the one other character whose lower case is an ASCII
+    letter; it becomes another letter first, so that it matches nothing.
+    """
 
     def placed(word: Column, at: Column) -> Column:
-        low = F.lower(word)
-        known = low.isin(*vocabulary) & (F.octet_length(low) == F.octet_length(word))
-        return F.when(known, F.struct(low.alias("term"), at.alias("at")))
+        return F.when(word.isin(*vocabulary), F.struct(word.alias("term"), at.alias("at")))
 
     return let(
-        words(text, NON_WORD),
+        words(F.lower(F.replace(text, F.lit("\u212a"), F.lit("\u0138"))), NON_WORD),
         lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.array_compact(F.transform(w, placed)).alias("found")),
     )
 
@@ -97,13 +99,16 @@ def scan_licenses(
     counts = dict(
         stored.select(F.explode("found.term").alias("term")).groupBy("term").count().collect()
     )
-    prefixes = F.broadcast(spark.createDataFrame(_prefixes(templates, counts), PREFIX_SCHEMA))
+    found_by = _prefixes(templates, counts)
+    prefixes = F.broadcast(spark.createDataFrame(found_by, PREFIX_SCHEMA))
+    rare, reach = sorted({row[0] for row in found_by}), max(len(t.text.split()) for t in templates)
 
-    span = F.size("wording")
-    block = F.filter(
-        F.slice("found", F.greatest(F.col("_i") - span, F.lit(0)) + 1, 2 * span + 1),
-        lambda x: F.abs(x["at"] - F.col("at")) < span,
-    )
+    def surroundings(hit: Column, i: Column) -> Column:
+        """A rare term with the terms around it, so that no row carries a whole text's terms."""
+        near = F.slice("found", F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1)
+        return F.when(hit["term"].isin(*rare), F.struct(hit["term"].alias("term"), hit["at"].alias("at"), near.alias("near")))
+
+    block = F.filter("near", lambda x: F.abs(x["at"] - F.col("at")) < F.size("wording"))
     start = F.col("at") - F.col("offset")
     verbatim = F.forall(
         F.transform("wording", lambda w, k: F.struct(w.alias("w"), (start + k).alias("at"))),
@@ -111,8 +116,8 @@ def scan_licenses(
     )
     candidates = (
         stored.where(F.size("found") > 0)
-        .select("_row", "found", F.posexplode("found").alias("_i", "_hit"))
-        .select("_row", "found", "_i", "_hit.term", "_hit.at")
+        .select("_row", F.explode(F.array_compact(F.transform("found", surroundings))).alias("_hit"))
+        .select("_row", "_hit.*")
         .join(prefixes, "term")
         .withColumn("_block", block)
         .where((F.size("_block") >= F.col("needed")) & (F.col("later") >= F.col("needed")))
