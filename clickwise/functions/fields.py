@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^ "][^ ]*+|)'
 
 # A raw line that splits into exactly 15 fields, every quote closing properly.
-LINE_PATTERN = "^" + _FIELD + "(?: " + _FIELD + "){14}$"
+LINE_PATTERN = "^" + _FIELD + "(?: " + _FIELD + r"){14}\z"
 
 # One field at a time: it starts at the line start or after a space; a quoted
 # field ends with a quote that is followed by a space or the line end.
-TOKEN_PATTERN = r'(?<=^| )("(?:[^"]|"")*+"(?= |$)|[^ ]*+)'
+TOKEN_PATTERN = r'(?<=^| )("(?:[^"]|"")*+"(?= |\z)|[^ ]*+)'
 
 # The balancer writes times as ISO-8601 UTC with exactly six fraction digits.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
 
 # Field names of a raw log line, in the order the balancer writes them.

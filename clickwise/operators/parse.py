@@ -211,12 +211,13 @@ PERMISSIVE_OPTIONS = {
 def scan_lines_permissive(lines: DataFrame) -> DataFrame:
     """Read lines the way a permissive CSV reader does, keeping partial rows.
 
-    Each non-blank line is parsed by Spark's CSV parser in PERMISSIVE mode: a
+    Lines of nothing but spaces and control characters are skipped, as that
+    reader does.  Every other line is parsed by Spark's CSV parser in PERMISSIVE mode: a
     field that does not fit its type becomes NULL while the others are kept,
     missing trailing fields are NULL and extra ones ignored.  ``corrupt`` says
     whether the parser flagged the line.
     """
-    parsed = lines.where(F.trim(F.col("line")) != "").select(
+    parsed = lines.where(F.col("line").rlike(r"[^\x00-\x20]")).select(
         "log_file",
         "line_no",
         F.from_csv(F.col("line"), PERMISSIVE_SCHEMA.simpleString(), PERMISSIVE_OPTIONS).alias("r"),

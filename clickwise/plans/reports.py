@@ -207,7 +207,7 @@ def avg_session_length_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return _single_report(spark, base_dir, "avg_session_length")
 
 
-def tsv_export(spark: SparkSession, base_dir: str, files: int = 4) -> DataFrame:
+def tsv_export(spark: SparkSession, base_dir: str, files: int | None = None) -> DataFrame:
     """Write the request log as tab-separated text and read it back."""
     path = storage.fresh_dir(spark, "tsv_export")
     tsv.write_tsv(tables.requests(spark, base_dir), path, files=files)

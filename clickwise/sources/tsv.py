@@ -2,14 +2,15 @@ r"""Tab-separated text folders with a header line, readable back without loss.
 
 Values are quoted only when needed and quotes inside are doubled.  NULL is
 written as ``\N`` and an empty string as ``""``, so the two stay apart on the
-way back (a text value of exactly ``\N`` would read back as NULL); leading
-and trailing spaces are kept.  Times are written in UTC with microseconds.
+way back.  A text value that begins with a backslash gets another one in front,
+which reading removes.  Leading and trailing spaces are kept.  Times are written in UTC with microseconds.
 An existing folder is an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -35,6 +36,10 @@ READ_OPTIONS = {
 }
 
 
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+
+
 def write_tsv(df: DataFrame, path: str, files: int | None = None, ordered: bool = False) -> None:
     """Write ``df`` to a new folder ``path``.
 
@@ -42,12 +47,17 @@ def write_tsv(df: DataFrame, path: str, files: int | None = None, ordered: bool
     coalescing when ``ordered`` so that a sorted frame keeps its order);
     ``None`` keeps the frame's own partitioning.
     """
-    out = df
+    out = df.withColumns(
+        {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df.schema)}
+    )
     if files is not None:
-        out = df.coalesce(files) if ordered else df.repartition(files)
+        out = out.coalesce(files) if ordered else out.repartition(files)
     out.write.mode("errorifexists").options(**TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_tsv`` with a declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    stored = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return stored.withColumns(
+        {c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c)) for c in _texts(schema)}
+    )
