@@ -110,8 +110,10 @@ def edit_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) ->
 
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sketches = [order_min_hashes(word_hashes(text)) for text in batch["text"]]
-        yield pd.DataFrame({"text_id": batch["text_id"], "sketches": sketches})
+        words = [word_hashes(text) for text in batch["text"]]
+        yield pd.DataFrame(
+            {"id": batch["text_id"], "words": [len(w) for w in words], "sketches": [order_min_hashes(w) for w in words]}
+        )
 
 
 def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,30 +126,36 @@ def text_id(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _sketch_members(texts: DataFrame) -> DataFrame:
-    """Store and return ``(text_id, sketch)`` for every sketch of every text."""
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """Store and return ``(sketch, text, first)`` for every sketch that different texts share.
+
+    ``text`` holds the id of a text and its number of words; ``first`` is the bucket's smallest text.
+    """
     spark = texts.sparkSession
     path = fresh_dir(spark, "sketches")
-    texts.mapInPandas(_sketched, "text_id binary, sketches array<long>").select(
-        "text_id", F.explode("sketches").alias("sketch")
+    texts.mapInPandas(_sketched, "id binary, words int, sketches array<long>").select(
+        F.struct("id", "words").alias("text"), F.explode("sketches").alias("sketch")
     ).write.parquet(path)
+    members = spark.read.parquet(path)
+    ends = members.groupBy("sketch").agg(F.min("text").alias("first"), F.max("text").alias("last")).where("first != last")
+    path = fresh_dir(spark, "shared-buckets")
+    members.join(ends.drop("last"), "sketch").write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _smallest_partners(members: DataFrame) -> DataFrame:
+def _smallest_partners(shared: DataFrame) -> DataFrame:
     """Each text with the smallest text of all its buckets: one pair per text at most."""
-    smallest = members.groupBy("sketch").agg(F.min("text_id").alias("b"))
-    return members.join(smallest, "sketch").groupBy(F.col("text_id").alias("a")).agg(F.min("b").alias("b")).where("a != b")
+    return shared.groupBy(F.col("text").alias("a")).agg(F.min("first").alias("b")).where("a != b")
 
 
-def _pairs_between_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _pairs_between_classes(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """For buckets with several classes, a member of each class with the bucket's smallest and largest such member."""
-    spark = members.sparkSession
+    spark = shared.sparkSession
     path = fresh_dir(spark, "open-buckets")
     (
-        members.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
-        .groupBy("sketch", F.coalesce("label", "text_id").alias("label"))
-        .agg(F.min("text_id").alias("member"))
+        shared.join(labels, F.col("text.id") == F.col("node"), "left")
+        .groupBy("sketch", F.coalesce("label", "text.id").alias("label"))
+        .agg(F.min("text").alias("member"))
         .write.parquet(path)
     )
     classes = spark.read.parquet(path)
@@ -166,19 +174,18 @@ def _pairs_between_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Store and return those of ``pairs`` (a, b) whose texts are near duplicates."""
+    """Store and return those of ``pairs`` (a, b) whose texts are near duplicates.
+
+    Texts whose lengths alone differ by too many words are never fetched.
+    """
     spark = pairs.sparkSession
-    path = fresh_dir(spark, "candidates")
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    path = fresh_dir(spark, "candidate-texts")
-    texts.join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(path)
-    wanted = spark.read.parquet(path)
+    longer = F.greatest("a.words", "b.words")
+    alike = pairs.where(longer - F.least("a.words", "b.words") <= (1 - SIMILARITY) * longer + 1e-9)
     path = fresh_dir(spark, "similar-pairs")
     (
-        pairs.join(wanted.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(wanted.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
+        alike.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
         .mapInPandas(_aligned, "a binary, b binary, similarity double")
         .where(F.col("similarity") > 0)
         .write.parquet(path)
@@ -188,10 +195,15 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def text_classes(docs: DataFrame) -> DataFrame:
     """``(node, label)`` for every text that has near duplicates: its ``text_id`` and that of its class."""
+    spark = docs.sparkSession
     texts = docs.where("text is not null").select(text_id(F.col("text")).alias("text_id"), F.col("text").cast("binary").alias("text"))
-    members = _sketch_members(texts)
-    pairs = _similar(_smallest_partners(members), texts)
-    more = _similar(_pairs_between_classes(members, connected(pairs)), texts)
+    shared = _shared_buckets(texts)
+    path = fresh_dir(spark, "candidate-texts")
+    wanted = shared.select(F.col("text.id").alias("text_id")).distinct()
+    texts.join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(path)
+    texts = spark.read.parquet(path)
+    pairs = _similar(_smallest_partners(shared), texts)
+    more = _similar(_pairs_between_classes(shared, connected(pairs)), texts)
     return connected(pairs.union(more))
 
 
