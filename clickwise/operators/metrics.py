@@ -116,16 +116,12 @@ def entry_pages(first_hits: DataFrame, k: int = 20) -> DataFrame:
     none.  The entry of each session is a ``min`` over ``(first_hit,
     request_url)``, an aggregation combined map-side.
     """
-    per_session = first_hits.where(F.col("request_url").isNotNull()).groupBy(
-        "client_ip", "user_agent", "window_start"
-    ).agg(
-        F.min(F.struct("first_hit", "request_url")).alias("entry"),
-        F.min("first_hit").alias("first"),
+    with_url = F.when(F.col("request_url").isNotNull(), F.struct("first_hit", "request_url"))
+    opened = (
+        first_hits.groupBy("client_ip", "user_agent", "window_start")
+        .agg(F.min(with_url).alias("entry"), F.min("first_hit").alias("first"))
+        .where(F.col("entry.first_hit") == F.col("first"))
     )
-    starts = first_hits.groupBy("client_ip", "user_agent", "window_start").agg(
-        F.min("first_hit").alias("first")
-    )
-    opened = per_session.join(starts, ["client_ip", "user_agent", "window_start", "first"])
     counts = opened.groupBy(F.col("entry.request_url").alias("request_url")).agg(
         F.count(F.lit(1)).alias("sessions")
     )

@@ -150,7 +150,7 @@ class Sessions:
         last_k = F.floor((F.col("timestamp_end") - F.col("timestamp_start")) / F.lit(i)).cast("long") + 1
         return v.select(
             *VISITOR,
-            "client_id",
+            *self.id_columns,
             "timestamp_start",
             F.explode(F.sequence(F.lit(0).cast("long"), last_k)).alias("k"),
         ).withColumn("window_start", F.col("timestamp_start") + F.col("k") * F.lit(i))

@@ -42,7 +42,7 @@ def visitor_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_starts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start second of every candidate window of every visitor."""
-    return request_sessions(spark, base_dir).window_starts().select(*VISITOR, "window_start")
+    return plain_sessions(spark, base_dir).window_starts().select(*VISITOR, "window_start")
 
 
 def session_grid(spark: SparkSession, base_dir: str) -> DataFrame:
