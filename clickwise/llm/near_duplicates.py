@@ -6,12 +6,15 @@ longer text.  Each text gets ``SKETCHES`` sketches: the ``MINIMA`` smallest hash
 of its five-word pieces, in text order, where a repeated piece counts by its
 occurrence.  Texts that share a sketch form a bucket.
 
-Candidate pairs are aligned in two rounds.  First each text is compared with
-one other, the smallest by checksum in all its buckets, which settles most
-families of copies.  Texts linked by similar pairs, directly or through others,
-form a class.  Then, in each bucket that still holds several classes, a member of
-each is compared with two others of the bucket.  So a family of any size gives
-few pairs per text.  Exact copies are one text throughout.
+Candidate pairs are aligned in rounds.  First each text is compared with one
+other, the smallest by checksum in all its buckets, which settles most families
+of copies.  Texts linked by similar pairs, directly or through others, form a
+class.  In buckets that still hold several classes, each text is then compared
+with the one of another class whose words are most like its own, twice over.  The
+last round takes every pair that is left: texts of one bucket and different
+classes.  Pairs whose word counts alone need too many edits are never aligned.  So
+all similar texts that share a sketch end in one class, and a family of any size
+gives few pairs per text.  Exact copies are one text throughout.
 
 How sure a pair is to meet depends on how many five-word pieces it shares: at
 half of them, 98 in 100 pairs share a sketch.  Pairs near 0.8 with their edits
@@ -39,6 +42,10 @@ SKETCHES = 20
 MINIMA = 2
 #: Diagonals tried first; true near duplicates rarely drift further.
 NARROW_BAND = 48
+#: Counters in the profile of a text's words.
+PROFILE = 256
+#: Larger buckets are compared in blocks of about so many texts.
+BLOCK = 1000
 
 
 def order_min_hashes(words: np.ndarray, sketches: int = SKETCHES, minima: int = MINIMA) -> list[int]:
@@ -122,6 +129,66 @@ def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": alike})
 
 
+def word_profile(words: np.ndarray) -> np.ndarray:
+    """How many words fall to each of ``PROFILE`` counters, 255 at most.
+
+    An edit changes two counters by one at most, up and down, so two profiles bound the edits from below.
+    """
+    return np.minimum(np.bincount((words % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8)
+
+
+def _profiles(texts: pd.Series) -> pd.Series:
+    return pd.Series([word_profile(word_hashes(t)).tobytes() for t in texts], index=texts.index, dtype=object)
+
+
+def _block_pairs(block: pd.DataFrame, nearest: bool) -> Iterator[tuple[int, int]]:
+    """Places of the pairs of texts in ``block`` that differ in class and may be similar.
+
+    Pairs are taken between the two parts of a bucket, or within the only one.
+    With ``nearest``, each text comes with the one that needs the fewest edits by their profiles.
+    """
+    part, words = block["part"].to_numpy(), block["words"].to_numpy()
+    label = np.unique(block["label"].to_numpy(), return_inverse=True)[1]
+    profiles = np.frombuffer(b"".join(block["profile"]), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+    within = block["low"].iat[0] == block["high"].iat[0]
+    right = np.arange(len(block)) if within else np.flatnonzero(part == block["high"].iat[0])
+    for i in range(len(block)) if within else np.flatnonzero(part == block["low"].iat[0]):
+        most = (1 - SIMILARITY) * np.maximum(words[right], words[i]) + 1e-9
+        open_ = (label[right] != label[i]) & (np.abs(words[right] - words[i]) <= most)
+        if within and not nearest:
+            open_ &= right > i
+        others = right[open_]
+        if not len(others):
+            continue
+        change = profiles[others] - profiles[i]
+        edits = (np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1))) // 2
+        fits = edits <= most[open_]
+        if nearest and fits.any():
+            yield i, others[np.where(fits, edits / most[open_], 2).argmin()]
+        elif not nearest:
+            yield from ((i, j) for j in others[fits])
+
+
+def _candidates(batches: Iterator[pd.DataFrame], nearest: bool) -> Iterator[pd.DataFrame]:
+    """The pairs of each block; the rows of a block follow one another, perhaps over several batches."""
+
+    def pairs(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
+        ids, found = rows["id"].to_numpy(), []
+        for start, end in zip(ends[:-1], ends[1:]):
+            found += [(ids[start + i], ids[start + j]) for i, j in _block_pairs(rows.iloc[start:end], nearest)]
+        return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"], dtype=object)
+
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat((rest, batch), ignore_index=True)
+        keys = rows[["sketch", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
+        rest = rows.iloc[starts[-1] :]
+        yield pairs(rows, starts)
+    if rest is not None:
+        yield pairs(rest, np.array([0, len(rest)]))
+
+
 def text_id(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
@@ -139,52 +206,56 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     members = spark.read.parquet(path)
     ends = members.groupBy("sketch").agg(F.min("text").alias("first"), F.max("text").alias("last")).where("first != last")
     path = fresh_dir(spark, "shared-buckets")
-    members.join(ends.drop("last"), "sketch").write.parquet(path)
+    members.join(ends.drop("last"), "sketch").distinct().write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _smallest_partners(shared: DataFrame) -> DataFrame:
-    """Each text with the smallest text of all its buckets: one pair per text at most."""
-    return shared.groupBy(F.col("text").alias("a")).agg(F.min("first").alias("b")).where("a != b")
+    """Each text with the smallest text of all its buckets, unless their lengths alone differ by too many words."""
+    longer = F.greatest("a.words", "b.words")
+    return (
+        shared.groupBy(F.col("text").alias("a"))
+        .agg(F.min("first").alias("b"))
+        .where("a != b")
+        .where(longer - F.least("a.words", "b.words") <= (1 - SIMILARITY) * longer + 1e-9)
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    )
 
 
-def _pairs_between_classes(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """For buckets with several classes, a member of each class with the bucket's smallest and largest such member."""
+def _pairs_between_classes(shared: DataFrame, labels: DataFrame, texts: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but no class and may be similar; with ``nearest`` few for each text."""
     spark = shared.sparkSession
-    path = fresh_dir(spark, "open-buckets")
+    path = fresh_dir(spark, "bucket-classes")
     (
         shared.join(labels, F.col("text.id") == F.col("node"), "left")
-        .groupBy("sketch", F.coalesce("label", "text.id").alias("label"))
-        .agg(F.min("text").alias("member"))
+        .select("sketch", "text.*", F.coalesce("label", "text.id").alias("label"))
         .write.parquet(path)
     )
-    classes = spark.read.parquet(path)
-    ends = (
-        classes.groupBy("sketch")
-        .agg(F.min("member").alias("first"), F.max("member").alias("last"))
-        .where(F.col("first") != F.col("last"))
+    members = spark.read.parquet(path)
+    several = (
+        members.groupBy("sketch")
+        .agg(F.min("label").alias("_first"), F.max("label").alias("_last"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+        .where("_first != _last")
+        .select("sketch", "parts")
     )
-    return (
-        classes.join(ends, "sketch")
-        .select("member", F.explode(F.array("first", "last")).alias("other"))
-        .where(F.col("member") != F.col("other"))
-        .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
-        .distinct()
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    blocks = (
+        members.join(several, "sketch")
+        .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("_other"))
+        .select("sketch", "id", "words", "label", "part", F.least("part", "_other").alias("low"), F.greatest("part", "_other").alias("high"))
+        .join(texts.select(F.col("text_id").alias("id"), "profile"), "id")
+        .repartition("sketch", "low", "high")
+        .sortWithinPartitions("sketch", "low", "high")
     )
+    return blocks.mapInPandas(lambda batches: _candidates(batches, nearest), "a binary, b binary").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Store and return those of ``pairs`` (a, b) whose texts are near duplicates.
-
-    Texts whose lengths alone differ by too many words are never fetched.
-    """
+    """Store and return those of ``pairs`` (a, b) whose texts are near duplicates."""
     spark = pairs.sparkSession
-    longer = F.greatest("a.words", "b.words")
-    alike = pairs.where(longer - F.least("a.words", "b.words") <= (1 - SIMILARITY) * longer + 1e-9)
     path = fresh_dir(spark, "similar-pairs")
     (
-        alike.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
+        pairs.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
         .mapInPandas(_aligned, "a binary, b binary, similarity double")
         .where(F.col("similarity") > 0)
@@ -200,11 +271,14 @@ def text_classes(docs: DataFrame) -> DataFrame:
     shared = _shared_buckets(texts)
     path = fresh_dir(spark, "candidate-texts")
     wanted = shared.select(F.col("text.id").alias("text_id")).distinct()
-    texts.join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(path)
+    profile = F.pandas_udf(_profiles, "binary")
+    candidates = texts.join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
+    candidates.withColumn("profile", profile("text")).write.parquet(path)
     texts = spark.read.parquet(path)
     pairs = _similar(_smallest_partners(shared), texts)
-    more = _similar(_pairs_between_classes(shared, connected(pairs)), texts)
-    return connected(pairs.union(more))
+    for nearest in (True, True, False):
+        pairs = pairs.union(_similar(_pairs_between_classes(shared, connected(pairs), texts, nearest), texts))
+    return connected(pairs)
 
 
 def connected(pairs: DataFrame) -> DataFrame:

@@ -76,6 +76,26 @@ def test_families_become_classes(families):
         assert r.class_id == (r.doc_id if r.doc_id >= 50_000 else r.doc_id // 1000 * 1000)
 
 
+def test_a_family_unlike_one_another_joins_its_original(spark):
+    """Made-up copies with 12 % of the words replaced: each is similar to the original, few to one another."""
+    chance = random.Random(3)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)]
+    for copy in range(1000):
+        replaced = set(chance.sample(range(200), 24))
+        texts.append(" ".join(f"c{copy}w{i}" if i in replaced else w for i, w in enumerate(original)))
+    sketches = [set(near_duplicates.order_min_hashes(word_hashes(t.encode()))) for t in texts]
+    meet = {i for i, s in enumerate(sketches) if s & sketches[0]}
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id for r in near_duplicates.duplicate_classes(docs).collect() if r.class_id == 0}
+    assert len(meet) > 900 and meet <= found
+
+
+def test_pairs_are_found_across_blocks(spark, families, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    test_families_become_classes(families)
+
+
 def test_one_of_each_class_stays(families, odd_docs):
     kept = near_duplicates.drop_duplicates(families.union(families))
     assert sorted(r.doc_id for r in kept.where("doc_id < 50000").collect()) == [1000 * i for i in range(12)]
