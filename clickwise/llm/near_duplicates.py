@@ -3,8 +3,10 @@
 Two texts are near duplicates when their edit similarity is at least 0.8: one
 minus the number of words to insert, delete or replace, over the words of the
 longer text.  Each text gets ``SKETCHES`` sketches: the ``MINIMA`` smallest hashes
-of its five-word pieces, in text order, where a repeated piece counts by its
-occurrence.  Texts that share a sketch form a bucket.
+of its pieces, in text order, where a repeated piece counts by its occurrence.
+Pieces have three words, in short texts two or one, since there an edit touches a
+larger share of them.  A text just above such a limit gets sketches of both
+lengths, so that it meets shorter ones.  Texts that share a sketch form a bucket.
 
 Candidate pairs are aligned in rounds.  First each text is compared with one
 other, the smallest by checksum in all its buckets, which settles most families
@@ -16,9 +18,10 @@ classes.  Pairs whose word counts alone need too many edits are never aligned.
 all similar texts that share a sketch end in one class, and a family of any size
 gives few pairs per text.  Exact copies are one text throughout.
 
-How sure a pair is to meet depends on how many five-word pieces it shares: at
-half of them, 98 in 100 pairs share a sketch.  Pairs near 0.8 with their edits
-spread evenly share few and can be missed.
+Two texts that share no sketch are not compared.  At a similarity of 0.8, with
+words replaced at random places, about 99 in 100 pairs share one; more alike pairs
+hardly ever miss.  Edits spread evenly over a long text leave fewer whole pieces
+and can keep more such pairs apart.
 
 NULL texts are in no class but their own.  Texts without words are duplicates
 only of equal texts.  Repeated rows are copies.
@@ -26,6 +29,7 @@ only of equal texts.  Repeated rows are copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +41,9 @@ from clickwise.llm.byte_words import mixed, word_hashes
 from clickwise.storage import fresh_dir
 
 SIMILARITY = 0.8
-PIECE = 5
-SKETCHES = 20
+#: Words in a piece, for texts of at least so many words.
+PIECES = {0: 1, 10: 2, 50: 3}
+SKETCHES = 40
 MINIMA = 2
 #: Diagonals tried first; true near duplicates rarely drift further.
 NARROW_BAND = 48
@@ -48,12 +53,20 @@ PROFILE = 256
 BLOCK = 1000
 
 
+def piece_sizes(words: int) -> list[int]:
+    """Words in the pieces of a text, for each length that a similar text no longer than it can have."""
+    least = math.ceil(SIMILARITY * words - 1e-9)
+    return sorted({max(size for limit, size in PIECES.items() if limit <= n) for n in (least, words)})
+
+
 def order_min_hashes(words: np.ndarray, sketches: int = SKETCHES, minima: int = MINIMA) -> list[int]:
     """The sketches of a text given as word hashes; none if it has no words."""
-    if not len(words):
-        return []
-    size = min(PIECE, len(words))
-    pieces = np.zeros(len(words) - size + 1, np.uint64)
+    return [x for size in piece_sizes(len(words)) for x in _sketches_of(words, size, sketches, minima)] if len(words) else []
+
+
+def _sketches_of(words: np.ndarray, size: int, sketches: int, minima: int) -> list[int]:
+    """The sketches by pieces of ``size`` words."""
+    pieces = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         pieces = pieces * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(pieces)]
     order = np.argsort(pieces, kind="stable")

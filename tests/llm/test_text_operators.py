@@ -76,6 +76,20 @@ def test_families_become_classes(families):
         assert r.class_id == (r.doc_id if r.doc_id >= 50_000 else r.doc_id // 1000 * 1000)
 
 
+@pytest.mark.parametrize("length", [5, 10, 12, 20, 50, 60, 300])
+def test_pairs_at_the_limit_share_a_sketch(length):
+    """Made-up pairs with a fifth of the words replaced or left out at random places."""
+    chance, met = random.Random(length), 0
+    for pair in range(200):
+        words = [f"p{pair}w{i}" for i in range(length)]
+        other = list(words)
+        for i in sorted(chance.sample(range(length), length // 5), reverse=True):
+            other[i : i + 1] = [f"new{i}"] if pair % 2 else []
+        a, b = (set(near_duplicates.order_min_hashes(word_hashes(" ".join(w).encode()))) for w in (words, other))
+        met += bool(a & b)
+    assert met >= 190
+
+
 def test_a_family_unlike_one_another_joins_its_original(spark):
     """Made-up copies with 12 % of the words replaced: each is similar to the original, few to one another."""
     chance = random.Random(3)
