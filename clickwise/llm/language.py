@@ -109,9 +109,13 @@ class ByteNetwork:
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
-    """Fit a network to a sample of ``labelled`` (``text`` and ``lang``), about evenly by language; None without any."""
+    """Fit a network to a sample of ``labelled`` (``text`` and ``lang``), about evenly by language; None without any.
+
+    Copies of a text count once, so that they neither fill nor empty the sample.
+    """
     labelled = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    distinct = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in distinct.collect()}
     if not counts:
         return None
     spark = labelled.sparkSession
@@ -121,8 +125,8 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteN
     sample = (
         labelled.join(F.broadcast(shares), "lang")
         .where(uniform < F.col("share"))
+        .dropDuplicates(["lang", "text"])
         .select("lang", F.transform(F.array_distinct(places), lambda p: F.substring(F.col("text"), p, F.lit(WINDOW))).alias("parts"))
-        .limit(2 * per_language * len(counts))
         .toPandas()
     )
     languages = sorted(counts)

@@ -135,6 +135,15 @@ def test_languages_of_held_out_documents(tables, odd_docs):
     assert language.identify(odd_docs, language.train(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_copies_neither_fill_nor_empty_the_language_sample(spark, monkeypatch):
+    """Made-up texts: one has 3,000 copies, 100 have none."""
+    texts = ["the same short text"] * 3000 + [f"a text of its own with the number {i}" for i in range(100)]
+    docs, seen = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"), []
+    monkeypatch.setattr(language.ByteNetwork, "fit", lambda self, windows, labels: seen.extend(map(bytes, windows)) or self)
+    language.train(docs, per_language=50)
+    assert len(set(seen)) > 25 and max(map(seen.count, seen)) < 10
+
+
 def test_windows_hold_the_whole_text():
     text = bytes(range(1, 256)) * 5
     assert language.to_windows(text).ravel()[: len(text)].tobytes() == text.lower()
