@@ -4,9 +4,8 @@ Templates are short licence phrases and notices.  Their tokens are ordered by
 how often they occur in the whole corpus, rarest first.  A text block that holds
 the needed share of a template's tokens must hold one of the template's first
 few (prefix filter), so only the surroundings of those rare tokens are compared.
-Blocks with too few template tokens are skipped (length filter), and the number
-of tokens after the one that matched bounds what a block can still reach
-(positional filter); together they miss nothing.
+Blocks with too few template tokens are skipped (length filter); together they
+miss nothing.
 
 Phrases must also stand word for word; notices may miss some of their tokens.
 NULL and empty texts have no words and no label.  Repeated rows are scanned
@@ -50,7 +49,7 @@ NOTICES = (
 )
 
 PREFIX_SCHEMA = (
-    "term string, later int, offset int, label string, phrase boolean, needed int, terms array<string>, wording array<string>"
+    "term string, offset int, label string, phrase boolean, needed int, terms array<string>, wording array<string>"
 )
 
 
@@ -77,9 +76,8 @@ def _prefixes(templates: Sequence[Template], counts: dict[str, int]) -> list[tup
         wording = t.text.split()
         terms = sorted(set(wording), key=lambda w: (counts.get(w, 0), w))
         needed = math.ceil(t.containment * len(terms) - 1e-9)
-        for order, term in enumerate(terms[: len(terms) - needed + 1]):
-            later = len(terms) - order
-            rows.append((term, later, wording.index(term), t.label, t.phrase, needed, terms, wording))
+        for term in terms[: len(terms) - needed + 1]:
+            rows.append((term, wording.index(term), t.label, t.phrase, needed, terms, wording))
     return rows
 
 
@@ -120,7 +118,7 @@ def scan_licenses(
         .select("_row", "_hit.*")
         .join(prefixes, "term")
         .withColumn("_block", block)
-        .where((F.size("_block") >= F.col("needed")) & (F.col("later") >= F.col("needed")))
+        .where(F.size("_block") >= F.col("needed"))
         .withColumn("_shared", F.size(F.array_intersect("terms", F.col("_block.term"))))
         .where(F.col("_shared") >= F.col("needed"))
         .where(~F.col("phrase") | verbatim)
