@@ -13,8 +13,9 @@ No piece holds a blank after another character, so texts are cut before blanks,
 and the ids of recent words are kept.
 
 Models are those of type BPE with byte fallback and without pieces defined by the
-user.  NULL counts as empty text, which has only the begin and the end id.  Repeated rows are encoded each.  Other
-columns pass through, except those named as results.
+user.  NULL counts as empty text, which has only the begin and the end id.
+Repeated rows are encoded each.  Other columns pass through, except those named as
+results.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from clickwise.llm import (
     license_scan,
     mixing,
     near_duplicates,
+    piece_encoding,
     quality_classifier,
     quality_rules,
     sharding,
@@ -119,3 +120,15 @@ def weighted_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), "source", "times"
     )
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the number and a checksum of its piece ids, and a checksum of the text that they decode to."""
+    model = piece_encoding.read_model()
+    docs = piece_encoding.encode_texts(_read(spark, base_dir, "documents").select("doc_id", "text"), model)
+    return piece_encoding.decode_texts(docs, model).select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("piece_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
