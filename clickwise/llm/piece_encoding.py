@@ -37,7 +37,7 @@ MODEL = "piece_bpe_32k.model"
 #: How sentencepiece writes a blank.
 BLANK = "▁"
 #: Words whose ids a worker keeps, the longest of them, and pairs of pieces that it keeps.
-KEPT_WORDS, KEPT_LENGTH, KEPT_PAIRS = 500_000, 64, 1_000_000
+KEPT_WORDS, KEPT_LENGTH, KEPT_PAIRS = 300_000, 64, 200_000
 #: Below every score: pieces that never merge.
 NEVER = float("-inf")
 
@@ -191,15 +191,20 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with ``piece_ids``: the ids of ``text``, packed as little-endian unsigned 32-bit integers."""
+def encode_texts(docs: DataFrame, model: bytes, check: bool = False) -> DataFrame:
+    """``docs`` with ``piece_ids``: the ids of ``text``, packed as little-endian unsigned 32-bit integers.
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    With ``check`` also with ``decoded``, the text that the ids stand for, from the same pass.
+    """
+
+    @F.pandas_udf("piece_ids binary, decoded string")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([pieces(model).encode(t or "") for t in texts], dtype=object)
+            ids = [pieces(model).encode(t or "") for t in texts]
+            yield pd.DataFrame({"piece_ids": ids, "decoded": map(pieces(model).decode, ids) if check else None}, dtype=object)
 
-    return docs.withColumn("piece_ids", encoded(F.col("text")))
+    names = ["piece_ids", "decoded"] if check else ["piece_ids"]
+    return docs.withColumn("_pieces", encoded(F.col("text"))).withColumns({n: F.col(f"_pieces.{n}") for n in names}).drop("_pieces")
 
 
 def decode_texts(docs: DataFrame, model: bytes) -> DataFrame:

@@ -124,9 +124,8 @@ def weighted_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the number and a checksum of its piece ids, and a checksum of the text that they decode to."""
-    model = piece_encoding.read_model()
-    docs = piece_encoding.encode_texts(_read(spark, base_dir, "documents").select("doc_id", "text"), model)
-    return piece_encoding.decode_texts(docs, model).select(
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    return piece_encoding.encode_texts(docs, piece_encoding.read_model(), check=True).select(
         "doc_id",
         (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("piece_ids", 256).alias("ids_sha256"),
