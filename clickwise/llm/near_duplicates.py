@@ -50,7 +50,7 @@ NARROW_BAND = 48
 #: Counters in the profile of a text's words.
 PROFILE = 256
 #: Larger buckets are compared in blocks of about so many texts.
-BLOCK = 1000
+BLOCK = 4000
 
 
 def piece_sizes(words: int) -> list[int]:
@@ -87,25 +87,42 @@ def _sketches_of(words: np.ndarray, size: int, sketches: int, minima: int) -> li
     return found
 
 
-def edits_within(a: list[int], b: list[int], most: int, band: int) -> int | None:
-    """Fewest edits that turn ``a`` into ``b`` by alignments within ``band`` diagonals, if at most ``most``.
+def edits_within(a: list[int], b: list[int], most: int) -> int | None:
+    """Fewest edits that turn ``a`` into ``b``, if at most ``most``.
 
-    ``reach[k]`` is how far into ``a`` the edits so far get on diagonal ``k``.
+    Only the ``most`` cells on either side of the diagonal of the edit matrix can be
+    on a way so short.  This band of a column is kept as the bits of two integers,
+    where it goes up and where it goes down, and slides along the diagonal, then
+    ends on the last row.
     """
-    n, m = len(a), len(b)
-    reach = {}
-    for edits in range(most + 1):
-        further = {}
-        for k in range(-min(edits, band, n), min(edits, band, m) + 1):
-            i = max(reach.get(k, -1) + 1, reach.get(k - 1, -1), reach.get(k + 1, -1) + 1) if edits else 0
-            i = min(i, n, m - k)
-            while i < n and i + k < m and a[i] == b[i + k]:
-                i += 1
-            if i == n and i + k == m:
-                return edits
-            further[k] = i
-        reach = further
-    return None
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > most:
+        return None
+    most = min(most, len(a))
+    places: dict[int, int] = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    width = 2 * most + 2
+    full, diagonal = (1 << width) - 1, 1 << (width - 1)
+    up, down, edits, row = full & ~((1 << (most + 1)) - 1), 0, most, diagonal >> 1
+    limit, turn = 2 * most + len(b) - len(a), len(a) - most
+    for j, x in enumerate(b):
+        start = j - most - 1
+        same = (places.get(x, 0) >> start if start > 0 else places.get(x, 0) << -start) & full
+        level = ((((same & up) + up) ^ up) | same | down) & full
+        right_up, right_down = down | ((level | up) ^ full), level & up
+        if j < turn:
+            if not level & diagonal:
+                edits += 1
+                if edits > limit:
+                    return None
+        else:
+            edits += bool(right_up & row) - bool(right_down & row)
+            row >>= 1
+        level >>= 1
+        up, down = right_down | ((level | right_up) ^ full), level & right_up
+    return edits if edits <= most else None
 
 
 def edit_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -121,10 +138,16 @@ def edit_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) ->
     shared = np.minimum(np.bincount(x, minlength=ids.max() + 1), np.bincount(y, minlength=ids.max() + 1)).sum()
     if longer - shared > most:
         return 0.0
-    left, right = x.tolist(), y.tolist()
-    edits = edits_within(left, right, most, min(NARROW_BAND, most))
+    # Equal words at both ends never need an edit.
+    shorter = min(len(x), len(y))
+    unlike = np.flatnonzero(x[:shorter] != y[:shorter])
+    start = unlike[0] if len(unlike) else shorter
+    unlike = np.flatnonzero(x[start:][::-1][: shorter - start] != y[start:][::-1][: shorter - start])
+    end = unlike[0] if len(unlike) else shorter - start
+    left, right = x[start : len(x) - end].tolist(), y[start : len(y) - end].tolist()
+    edits = edits_within(left, right, min(NARROW_BAND, most))
     if edits is None and most > NARROW_BAND:
-        edits = edits_within(left, right, most, most)
+        edits = edits_within(left, right, most)
     return 0.0 if edits is None else 1 - edits / longer
 
 
@@ -157,9 +180,15 @@ def _profiles(texts: pd.Series) -> pd.Series:
 def _block_pairs(block: pd.DataFrame, nearest: bool) -> Iterator[tuple[int, int]]:
     """Places of the pairs of texts in ``block`` that differ in class and may be similar.
 
-    Pairs are taken between the two parts of a bucket, or within the only one.
-    With ``nearest``, each text comes with the one that needs the fewest edits by their profiles.
+    Pairs are taken between the two parts of a bucket, or within the only one, and
+    only in the first of all buckets that they share.  With ``nearest``, each text
+    comes with the one that needs the fewest edits by their profiles.
     """
+    if not nearest:
+        own = block["sketches"].tolist()
+        shared = np.full((len(own), max(map(len, own))), np.iinfo(np.int64).max)
+        for row, sketches in zip(shared, own):
+            row[: len(sketches)] = sketches
     part, words = block["part"].to_numpy(), block["words"].to_numpy()
     label = np.unique(block["label"].to_numpy(), return_inverse=True)[1]
     profiles = np.frombuffer(b"".join(block["profile"]), np.uint8).reshape(-1, PROFILE).astype(np.int16)
@@ -178,8 +207,10 @@ def _block_pairs(block: pd.DataFrame, nearest: bool) -> Iterator[tuple[int, int]
         fits = edits <= most[open_]
         if nearest and fits.any():
             yield i, others[np.where(fits, edits / most[open_], 2).argmin()]
-        elif not nearest:
-            yield from ((i, j) for j in others[fits])
+        elif not nearest and fits.any():
+            theirs = shared[others[fits]]
+            first = theirs[np.arange(len(theirs)), np.isin(theirs, own[i]).argmax(axis=1)]
+            yield from ((i, j) for j in others[fits][first == block["sketch"].iat[0]])
 
 
 def _candidates(batches: Iterator[pd.DataFrame], nearest: bool) -> Iterator[pd.DataFrame]:
@@ -256,7 +287,7 @@ def _pairs_between_classes(shared: DataFrame, labels: DataFrame, texts: DataFram
         members.join(several, "sketch")
         .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("_other"))
         .select("sketch", "id", "words", "label", "part", F.least("part", "_other").alias("low"), F.greatest("part", "_other").alias("high"))
-        .join(texts.select(F.col("text_id").alias("id"), "profile"), "id")
+        .join(texts.select(F.col("text_id").alias("id"), "profile", *([] if nearest else ["sketches"])), "id")
         .repartition("sketch", "low", "high")
         .sortWithinPartitions("sketch", "low", "high")
     )
@@ -283,9 +314,9 @@ def text_classes(docs: DataFrame) -> DataFrame:
     texts = docs.where("text is not null").select(text_id(F.col("text")).alias("text_id"), F.col("text").cast("binary").alias("text"))
     shared = _shared_buckets(texts)
     path = fresh_dir(spark, "candidate-texts")
-    wanted = shared.select(F.col("text.id").alias("text_id")).distinct()
+    wanted = shared.groupBy(F.col("text.id").alias("text_id")).agg(F.sort_array(F.collect_list("sketch")).alias("sketches"))
     profile = F.pandas_udf(_profiles, "binary")
-    candidates = texts.join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
+    candidates = texts.join(wanted, "text_id").dropDuplicates(["text_id"])
     candidates.withColumn("profile", profile("text")).write.parquet(path)
     texts = spark.read.parquet(path)
     pairs = _similar(_smallest_partners(shared), texts)
