@@ -147,13 +147,18 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def run_report_batch(spark: SparkSession, lines: DataFrame, root: str, interval: int = 900) -> DataFrame:
-    """Write all four reports under ``root`` and summarize what was written.
+    """Write all four reports of a raw log under ``root`` and summarize what was written."""
+    return write_reports(well_formed_hits(lines, storage.fresh_dir(spark, "parsed-log")), root, interval)
+
+
+def write_reports(hits: DataFrame, root: str, interval: int = 900) -> DataFrame:
+    """Write all four reports of parsed, well-formed ``hits`` under ``root``.
 
     Returns one row per report with its data row count and a total read back
     from the files: the sum of ``timestamp``, of ``unique_hits``, of
     ``length``, and the ``avg_length`` value.
     """
-    reports = ReportSet(well_formed_hits(lines, f"{root.rstrip('/')}/_parsed_log"), interval)
+    spark, reports = hits.sparkSession, ReportSet(hits, interval)
     reports.persist()
     try:
         for name in REPORT_SCHEMAS:
@@ -186,7 +191,7 @@ def report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _single_report(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     root = storage.fresh_dir(spark, "reports")
-    reports = ReportSet(well_formed_hits(tables.log_lines(spark, base_dir), f"{root}/_parsed_log"))
+    reports = ReportSet(well_formed_hits(tables.log_lines(spark, base_dir), storage.fresh_dir(spark, "parsed-log")))
     write_report(reports, name, root)
     return read_report(spark, root, name)
 
