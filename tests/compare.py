@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("elb_requests", "elb_log_lines", "log_files", "lb_nodes", "backend_instances")
@@ -25,6 +26,8 @@ def duckdb_frame(sql: str, base_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
