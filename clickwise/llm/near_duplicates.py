@@ -319,10 +319,25 @@ def text_classes(docs: DataFrame) -> DataFrame:
     candidates = texts.join(wanted, "text_id").dropDuplicates(["text_id"])
     candidates.withColumn("profile", profile("text")).write.parquet(path)
     texts = spark.read.parquet(path)
-    pairs = _similar(_smallest_partners(shared), texts)
+    labels = connected(_similar(_smallest_partners(shared), texts))
     for nearest in (True, True, False):
-        pairs = pairs.union(_similar(_pairs_between_classes(shared, connected(pairs), texts, nearest), texts))
-    return connected(pairs)
+        labels = linked_classes(labels, _similar(_pairs_between_classes(shared, labels, texts, nearest), texts))
+    return labels
+
+
+def linked_classes(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``labels`` (node, label) after also linking the ``pairs`` (a, b); only the classes that these touch are followed."""
+    spark = pairs.sparkSession
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    labels = labels.union(nodes.join(labels, "node", "left_anti").select("node", "node"))
+    ends = pairs.select("a", "b")
+    for end in ("a", "b"):
+        ends = ends.join(labels.toDF(end, f"_{end}"), end)
+    links = ends.where("_a != _b").select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct()
+    path = fresh_dir(spark, "linked-classes")
+    merged = connected(links).toDF("label", "_to")
+    labels.join(merged, "label", "left").select("node", F.coalesce("_to", "label").alias("label")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def connected(pairs: DataFrame) -> DataFrame:
