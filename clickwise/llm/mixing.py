@@ -132,6 +132,7 @@ def drawing_columns(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each of ``docs`` as often as the mix takes it."""
-    mixed = mix_sources(drawing_columns(docs))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(*docs.columns)
+    """The mix itself: each of ``docs`` as often as the mix takes it, with all columns as they are."""
+    carried = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text", "source")
+    mixed = mix_sources(drawing_columns(carried).drop("doc_id", "text"))
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("_doc.*")

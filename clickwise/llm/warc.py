@@ -70,6 +70,10 @@ def _record(kind: str, record_id: str, block: bytes, **headers: object) -> bytes
     return VERSION + "".join(f"{k}: {v}\r\n" for k, v in named.items()).encode() + b"\r\n" + block
 
 
+#: Names revisits whose payload is that of the record they refer to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _page_id(page: object, digest: str) -> str:
     return f"<urn:page:{'' if pd.isna(page) else int(page)}:{digest}>"
 
@@ -85,7 +89,7 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "WARC_Payload_Digest": f"sha1:{digest}",
             }
             if not pd.isna(first) and first != page:
-                found.append(_record("revisit", own, b"", **common, WARC_Refers_To=_page_id(first, digest)))
+                found.append(_record("revisit", own, b"", **common, WARC_Profile=SAME_PAYLOAD, WARC_Refers_To=_page_id(first, digest)))
                 continue
             block = HTTP + chunked(payload)
             parts = [block[i : i + SEGMENT] for i in range(0, len(block), SEGMENT)]
