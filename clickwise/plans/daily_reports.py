@@ -30,7 +30,8 @@ def _files_to_take(tables: Tables, lines: DataFrame, log_files: DataFrame) -> Da
     if (taken := tables.read("files")) is not None:
         known = taken.groupBy("log_file").agg(F.max("rows").alias("_known"))
         present = present.join(known, "log_file", "left").where("_known is null or rows > _known").drop("_known")
-    landed = log_files.groupBy("log_file").agg(F.to_date(F.min("delivered_at")).alias("day"))
+    days = F.floor(F.unix_seconds(F.min("delivered_at")) / 86_400).cast("int")
+    landed = log_files.groupBy("log_file").agg(F.date_from_unix_date(days).alias("day"))
     return materialize(present.join(landed, "log_file", "left").withColumn("bucket", bucket_of(["log_file"])), "files-to-take")
 
 
