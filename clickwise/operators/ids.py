@@ -1,50 +1,37 @@
-"""Deterministic surrogate keys, computed across the cluster.
-
-A key is the row's 0-based position in ascending order of its natural key
-(NULLs first, strings in byte order).  That value depends only on the data, so
-it is the same on every run and under any partitioning, and two rows never
-share one.  The rows are range-partitioned and sorted in parallel; only the
-row count of each sorted partition, one number per partition, reaches the
-driver, which turns them into each partition's first rank.
+"""Numbers for visitors and their session windows, computed across the cluster.
+
+Visitors are spread over 2^20 buckets by a hash of their address and agent.
+The bucket makes the high bits of a number; within a bucket, each visitor takes
+as many numbers as it has windows, after those of the visitors before it.  So a
+visitor's own number is that of its first window, and window ``k`` has the
+number ``k`` higher.  Numbers depend on the data alone, not on partitions, and
+no two visitors or windows share one.  One task sorts a bucket's visitors, not
+their hits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.storage import fresh_dir
+# Hexadecimal digits of the hash that name the bucket, and the bits below them.
+BUCKET_DIGITS = 5
+NUMBER_BITS = 63 - 4 * BUCKET_DIGITS
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """Add ``id_col``: each row's rank in ascending order of ``keys``.
+def number_visitors(spans: DataFrame, interval: int) -> DataFrame:
+    """Add ``client_id`` to visitor spans of session windows of ``interval`` seconds.
 
-    ``df`` must hold each key combination at most once.  The sorted and tagged
-    rows are written once as a table below the checkpoint folder and read
-    back, so the partition sizes and the rows they number come from the same
-    sort even if an executor is lost, and the input is computed only once.
+    Visitors without an address, agent or time own no session.  They come last in
+    their bucket, so the others get the same numbers with or without them.
     """
-    spark = df.sparkSession
-    order = [F.col(k).asc_nulls_first() for k in keys]
-    path = fresh_dir(spark, "numbered")
-    (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .write.parquet(path)
+    digits = F.substring(F.md5(F.concat_ws("\t", "client_ip", "user_agent")), 1, BUCKET_DIGITS)
+    windows = F.floor((F.col("timestamp_end") - F.col("timestamp_start")) / F.lit(interval)).cast("long") + 2
+    no_session = F.col("client_ip").isNull() | F.col("user_agent").isNull() | F.col("timestamp_start").isNull()
+    order = (no_session, F.asc_nulls_first("client_ip"), F.asc_nulls_first("user_agent"))
+    before = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        spans.withColumns({"_bucket": F.conv(digits, 16, 10).cast("long"), "_windows": F.coalesce(windows, F.lit(1))})
+        .withColumn("client_id", F.shiftleft("_bucket", NUMBER_BITS) + F.coalesce(F.sum("_windows").over(before), F.lit(0)))
+        .drop("_bucket", "_windows")
     )
-    tagged = spark.read.parquet(path)
-    # One count per sorted partition; the running totals are each partition's
-    # first rank.  The list is as long as the number of sort partitions.
-    sizes = dict(tagged.groupBy("_part").agg(F.count(F.lit(1))).collect())
-    offsets, total = [], 0
-    for part in range(max(sizes, default=-1) + 1):
-        offsets.append(total)
-        total += sizes.get(part, 0)
-    first_ranks = F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")])
-    first_rank = F.element_at(first_ranks, F.col("_part") + 1)
-    # monotonically_increasing_id puts the partition index in the upper 31 bits.
-    position = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return tagged.select(*df.columns, (first_rank + position).alias(id_col))

@@ -12,26 +12,25 @@ splits very active visitors over several tasks (see ``skew``).  Aggregations
 group by the visitor and window index as hash aggregations combined
 map-side, and never collect a visitor's hits into one place.
 
-Ids are deterministic and unique: ``client_id`` is the visitor's rank in
-sorted order over all visitors; ``session_id`` is ``client_id`` shifted left by
-``WINDOW_BITS`` bits plus the window index.  Reports that show no ids can
-skip the numbering of visitors (``Sessions(..., ids=False)``).
+Ids are deterministic and unique: each visitor has a range of numbers (see
+``ids``); ``client_id`` is the first of them and ``session_id`` is ``client_id``
+plus the window index.  Reports that show no ids can skip the numbering of
+visitors (``Sessions(..., ids=False)``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.fields import epoch_seconds
-from clickwise.operators import ids, skew
+from clickwise.operators import skew
+from clickwise.operators.ids import number_visitors
 
 VISITOR = ("client_ip", "user_agent")
 DEFAULT_INTERVAL = 900
-# Bits of a session id that hold the window index within its visitor.
-WINDOW_BITS = 23
 
 
 def check_interval(interval: int) -> int:
@@ -60,37 +59,19 @@ def visitor_spans(parsed: DataFrame) -> DataFrame:
     )
 
 
-def visitors(parsed: DataFrame) -> DataFrame:
-    """Visitor spans with a ``client_id`` that is unique and deterministic."""
-    return ids.number_rows(visitor_spans(parsed), VISITOR, "client_id")
-
-
-def window_index_guard(k: Column) -> Column:
-    return F.when(
-        k >= F.lit(1 << WINDOW_BITS),
-        F.raise_error(F.lit(f"a visitor spans more than 2^{WINDOW_BITS} session windows")),
-    ).otherwise(k)
-
-
-def session_id(client_id: Column, k: Column) -> Column:
-    return F.shiftleft(client_id, WINDOW_BITS) + window_index_guard(k)
-
-
 @dataclass
 class Sessions:
     """Sessions of one parsed log at one interval.
 
-    ``parsed`` has the parsed-log columns.  ``visitor_table`` (spans and ids)
-    is computed once on first use and shared by every derived table.  With
-    ``ids`` false the tables carry no ``session_id`` or ``client_id``, and the
-    visitors are not numbered, which saves the sort of the visitor table.
+    ``parsed`` has the parsed-log columns.  With ``ids`` false the tables carry
+    no ``session_id`` or ``client_id``, and the visitors are not numbered, which
+    saves a shuffle of the visitor table.
     """
 
     parsed: DataFrame
     interval: int = DEFAULT_INTERVAL
     rows_per_task: int | None = None
     ids: bool = True
-    _visitors: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         self.interval = check_interval(self.interval)
@@ -99,16 +80,22 @@ class Sessions:
     # -- visitors -------------------------------------------------------
     @property
     def visitor_table(self) -> DataFrame:
-        if self._visitors is None:
-            self._visitors = visitors(self.parsed) if self.ids else visitor_spans(self.parsed)
-        return self._visitors
+        """Every visitor's span, and ``client_id`` if the sessions have ids."""
+        return self._numbered(visitor_spans(self.parsed))
+
+    def _numbered(self, spans: DataFrame) -> DataFrame:
+        return number_visitors(spans, self.interval) if self.ids else spans
 
     def anchors(self) -> DataFrame:
-        """Visitors that own at least one valid hit, with ``t0``."""
-        v = self.visitor_table
-        return v.where(
-            F.col("client_ip").isNotNull() & F.col("user_agent").isNotNull() & F.col("timestamp_start").isNotNull()
-        ).select(*VISITOR, *self.id_columns, F.col("timestamp_start").alias("t0"), "hits")
+        """Visitors that own at least one valid hit, with ``t0``.
+
+        The filter names both ends of the span, so that every reader of this table
+        needs the same aggregates and Spark computes them once.
+        """
+        spans = visitor_spans(self.parsed).where(
+            F.col("client_ip").isNotNull() & F.col("user_agent").isNotNull() & (F.col("timestamp_start") <= F.col("timestamp_end"))
+        )
+        return self._numbered(spans).select(*VISITOR, *self.id_columns, F.col("timestamp_start").alias("t0"), "hits")
 
     @property
     def id_columns(self) -> tuple[str, ...]:
@@ -162,7 +149,7 @@ class Sessions:
             *VISITOR,
             F.col("window_start").alias("session_start"),
             (F.col("window_start") + F.lit(self.interval)).alias("session_end"),
-            session_id(F.col("client_id"), F.col("k")).alias("session_id"),
+            (F.col("client_id") + F.col("k")).alias("session_id"),
         )
 
     def sessionized(self, columns: tuple[str, ...]) -> DataFrame:
@@ -174,7 +161,7 @@ class Sessions:
         hits = valid_hits(self.parsed)
         rows = self.windowed(self.anchored(hits))
         return rows.select(
-            session_id(F.col("client_id"), F.col("k")).alias("session_id"),
+            (F.col("client_id") + F.col("k")).alias("session_id"),
             "client_id",
             "window_start",
             F.col("t").alias("timestamp"),
@@ -230,7 +217,7 @@ class Sessions:
 def _id_columns(ids: bool) -> list[Column]:
     if not ids:
         return []
-    return [session_id(F.col("client_id"), F.col("k")).alias("session_id"), F.col("client_id")]
+    return [(F.col("client_id") + F.col("k")).alias("session_id"), F.col("client_id")]
 
 
 def summarize(windowed: DataFrame, interval: int, ids: bool = True) -> DataFrame:

@@ -51,18 +51,13 @@ def join_split_hot_keys(
     ``large`` that spreads a key's rows evenly.
     """
     keys = list(keys)
-    hot = per_key.where(F.col(weight) > limit).select(
-        *keys, F.ceil(F.col(weight) / F.lit(limit)).cast("int").alias("_splits")
-    )
+    parts = F.ceil(F.col(weight) / F.lit(limit)).cast("int")
+    hot = per_key.where(F.col(weight) > limit).select(*keys, parts.alias("_splits"))
     splits = F.coalesce(F.col("_splits"), F.lit(1))
     large_salted = (
         large.join(F.broadcast(hot), keys, "left")
         .withColumn("_salt", F.pmod(salt, splits).cast("int"))
         .drop("_splits")
     )
-    per_key_salted = (
-        per_key.join(F.broadcast(hot), keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-        .drop("_splits")
-    )
+    per_key_salted = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)))
     return large_salted.join(per_key_salted, keys + ["_salt"]).drop("_salt")

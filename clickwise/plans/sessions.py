@@ -186,15 +186,22 @@ _REQUESTS_PARSED_SQL = """
 # Visitors, candidate windows, sessionized hits, summaries and distinct URLs,
 # over a CTE named parsed that has the parsed-log columns and t.
 _SESSION_CTES_SQL = """
-visitors AS (
-  SELECT client_ip, user_agent, min(t) AS ts, max(t) AS te,
-         row_number() OVER (ORDER BY client_ip ASC NULLS FIRST, user_agent ASC NULLS FIRST) - 1 AS client_id
+spans AS (
+  SELECT client_ip, user_agent, min(t) AS ts, max(t) AS te, coalesce((max(t) - min(t)) // 900 + 2, 1) AS windows,
+         CAST('0x' || left(md5(concat_ws(chr(9), client_ip, user_agent)), 5) AS BIGINT) AS bucket
   FROM parsed GROUP BY client_ip, user_agent
 ),
+visitors AS (
+  SELECT client_ip, user_agent, ts, te,
+         CAST(bucket * 8796093022208 - windows + sum(windows) OVER (
+           PARTITION BY bucket ORDER BY client_ip IS NULL OR user_agent IS NULL OR ts IS NULL,
+           client_ip ASC NULLS FIRST, user_agent ASC NULLS FIRST ROWS UNBOUNDED PRECEDING) AS BIGINT) AS client_id
+  FROM spans
+),
 grid AS (
   SELECT v.client_id, v.client_ip, v.user_agent, g.k,
          v.ts + g.k * 900 AS session_start, v.ts + g.k * 900 + 900 AS session_end,
-         v.client_id * 8388608 + g.k AS session_id
+         v.client_id + g.k AS session_id
   FROM visitors v, LATERAL (SELECT unnest(generate_series(0, (v.te - v.ts) // 900 + 1)) AS k) g
   WHERE v.ts IS NOT NULL
 ),

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickwise.operators import skew
+from clickwise.operators import ids, skew
 from clickwise.operators.sessions import Sessions
 from clickwise.plans import sessions as session_plans
 from compare import data_dir
@@ -64,6 +64,27 @@ def test_ids_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
-    ids = [r[2] for r in a]
-    assert len(set(ids)) == len(ids)
-    assert sorted(ids) == list(range(len(ids)))
+    assert len({r[2] for r in a}) == len(a)
+
+
+def test_long_spans_keep_session_ids_apart(spark, monkeypatch):
+    monkeypatch.setattr(ids, "BUCKET_DIGITS", 1)  # several visitors share each bucket
+    rows = [(f"10.0.0.{i}", "Desk", BASE + dt.timedelta(days=day), None) for i in range(40) for day in (0, 200 + i)]
+    hits = spark.createDataFrame(rows, "client_ip string, user_agent string, timestamp timestamp, request_url string")
+    found = Sessions(hits, 1).summary().select("client_id", "session_id").collect()
+    # The first hit has one window; the last lies on a boundary and has two.
+    assert len({r.session_id for r in found}) == len(found) == 120
+    last = {}
+    for r in found:
+        last[r.client_id] = max(r.session_id, last.get(r.client_id, 0))
+    starts = sorted(last)
+    assert len(starts) == 40 and all(last[a] < b for a, b in zip(starts, starts[1:]))
+
+
+def test_numbering_visitors_starts_no_job(spark):
+    spark.sparkContext.setJobGroup("numbering", "building the query")
+    try:
+        session_plans.visitor_ids(spark, data_dir("odd"))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("numbering")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
