@@ -6,8 +6,8 @@ gathered, at most ``3 ** len(LABELLERS)`` of them.  Expectation-maximisation on
 these counts estimates how often each labeller votes which way for good documents
 and for each kind of bad ones, and so the probability that a combination of votes means a good
 document.  With these probabilities as labels, a linear scorer over hashed byte
-n-grams and votes is trained on a bounded sample of documents; it then judges
-every whole text.
+n-grams and votes is trained on a bounded sample of different texts, long ones
+by a stretch of them; it then judges every whole text.
 
 NULL, empty and blank texts get score 0 and are rejected.  Repeated rows get
 the same score.  Other columns pass through; one named ``quality_score`` is
@@ -16,6 +16,7 @@ replaced.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from operator import eq
 
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Documents of which the scorer learns, about; and the longest text among them in bytes.
+#: Different texts of which the scorer learns, about; and how many bytes it reads of each at most.
 SAMPLE_ROWS = 6000
 SAMPLE_BYTES = 50_000
 BUCKET_BITS = 16
@@ -85,6 +86,12 @@ def votes(text: bytes | None) -> int:
     return sum((label(text, n) + 1) * 3**i for i, label in enumerate(LABELLERS))
 
 
+def stretch(text: bytes, size: int) -> bytes:
+    """``size`` bytes from a place in ``text`` that depends on its content; all of a shorter text."""
+    start = zlib.crc32(text) % max(1, len(text) - size + 1)
+    return text[start : start + size]
+
+
 def vote_meanings(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
     """Probability that each pattern of votes means a good document, by expectation-maximisation.
 
@@ -127,11 +134,13 @@ class LinearScorer:
         self.weights = np.zeros(BUCKETS)
         self.bias = 0.0
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int = 64) -> LinearScorer:
+    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 6, steps: int = 300, batch: int = 64) -> LinearScorer:
+        """Learn in at least ``epochs`` passes and about ``steps`` steps, so that few texts are enough."""
+        parts = max(1, len(texts) // batch)
         grams = [_features(t) for t in texts]
         seen, bias_seen, random = np.full(BUCKETS, 1e-6), 1e-6, np.random.default_rng(7)
-        for _ in range(epochs):
-            for rows in np.array_split(random.permutation(len(texts)), max(1, len(texts) // batch)):
+        for _ in range(max(epochs, steps // parts)):
+            for rows in np.array_split(random.permutation(len(texts)), parts):
                 found = np.concatenate([grams[i] for i in rows])
                 lengths = np.array([len(grams[i]) for i in rows])
                 starts = np.cumsum(lengths) - lengths
@@ -158,17 +167,24 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = S
         for batch in batches:
             yield pd.DataFrame({"votes": [votes(t) for t in batch["text"]]})
 
+    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The votes on each whole text, with a stretch of it."""
+        for batch in batches:
+            yield pd.DataFrame({"votes": [votes(t) for t in batch["text"]], "text": [stretch(t, sample_bytes) for t in batch["text"]]})
+
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     cast = texts.mapInPandas(vote, "votes int").groupBy("votes").count().where("votes >= 0").toPandas()
     if not len(cast):
         return LinearScorer()
     cast = cast.sort_values("votes")
     meaning = dict(zip(cast["votes"], vote_meanings(cast["votes"].to_numpy(), cast["count"].to_numpy())))
-    share = min(1.0, sample_rows / cast["count"].sum())
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = texts.where(picked & F.octet_length("text").between(1, sample_bytes)).limit(2 * sample_rows).toPandas()
-    rows = sorted(t for t in map(bytes, sample["text"]) if not t.isspace())
-    return LinearScorer().fit(rows, np.array([meaning[votes(t)] for t in rows])) if rows else LinearScorer()
+    # Copies count once, so that they neither fill nor empty the sample.
+    different = texts.agg(F.count_distinct(F.xxhash64("text"))).first()[0]
+    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, sample_rows / different) * (1 << 30))
+    sample = texts.where("text is not null").where(picked).dropDuplicates(["text"])
+    sample = sample.mapInPandas(examples, "votes int, text binary").where("votes >= 0").toPandas()
+    rows = sorted((bytes(t), v) for t, v in zip(sample["text"], sample["votes"]))
+    return LinearScorer().fit([t for t, _ in rows], np.array([meaning[v] for _, v in rows])) if rows else LinearScorer()
 
 
 def score_documents(docs: DataFrame, scorer: LinearScorer | None = None) -> DataFrame:
