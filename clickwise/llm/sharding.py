@@ -157,8 +157,9 @@ def write_shards(docs: DataFrame, n_shards: int, path: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_rows"))
         .select("shard", "_part", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_start"))
     )
+    # There are about as many starts as the root of the rows: small enough to send to every task, so that no text moves.
     return (
-        stored.join(starts, ["shard", "_part"])
+        stored.join(F.broadcast(starts), ["shard", "_part"])
         .withColumn("slot", F.col("_start") + F.col("_place"))
         .drop("_part", "_place", "_start")
     )

@@ -114,6 +114,17 @@ def test_shards_are_even_whole_and_gapless(odd_docs, tables):
     assert counted(odd.select("doc_id", "text").collect()) == counted(odd_docs.select("doc_id", "text").collect())
 
 
+def test_stored_texts_get_their_slots_without_a_shuffle(spark, odd_docs, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sharding.shard_documents(odd_docs, 3).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def plain_targets(sizes: dict) -> dict:
     """Share the budget by weight; stop sources at twice their size and share what is over, until none is."""
     order = sorted(sizes, key=lambda s: (s is None, s))
