@@ -81,6 +81,18 @@ def test_a_job_that_dies_before_the_switch_loses_nothing(spark, scratch, monkeyp
         assert found(state.sessions(spark)) == full(first.union(second))
 
 
+def test_new_keys_are_added_without_writing_old_rows_again(spark, scratch):
+    def put(*rows):
+        rows = spark.createDataFrame(rows, "file string, line int, text string")
+        st.replace_rows(spark, scratch, rows.withColumn("bucket", st.bucket_of(["file"], 1)), ["file", "line"])
+        return st.Tables(spark, scratch).content["tables"]["rows"]["buckets"]["0"]
+
+    first = put(("a", 1, "x"), ("a", 2, "y"), (None, 1, "n"))
+    both = put(("b", 1, "z"))
+    assert both[:1] == first and len(both) == 2
+    assert spark.read.parquet(f"{scratch}/{both[1]}").count() == 1
+
+
 def test_two_writers_cannot_switch_from_one_version(spark, scratch):
     rows = spark.createDataFrame([(1, 0)], "x int, bucket int")
     one, other = st.Tables(spark, scratch), st.Tables(spark, scratch)
