@@ -81,6 +81,16 @@ def test_a_job_that_dies_before_the_switch_loses_nothing(spark, scratch, monkeyp
         assert found(state.sessions(spark)) == full(first.union(second))
 
 
+def test_visitors_of_a_batch_are_not_broadcast(spark, scratch, monkeypatch, capsys):
+    write = st.Tables.write
+    monkeypatch.setattr(st.Tables, "write", lambda self, name, rows, *a, **k: (rows.explain(), write(self, name, rows, *a, **k)))
+    state = SessionState(f"{scratch}/state")
+    for number, second in enumerate((1000, 990, 2000)):
+        state.add_batch(spark.createDataFrame([_request(second, "f", "10.0.0.1")], tables.REQUESTS_SCHEMA), number)
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_new_keys_are_added_without_writing_old_rows_again(spark, scratch):
     def put(*rows):
         rows = spark.createDataFrame(rows, "file string, line int, text string")
