@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.text import NON_WORD, ascii_lower, words
 from clickwise.operators.dimensions import broadcast_if_small
-from clickwise.storage import fresh_dir
+from clickwise.storage import stored
 
 WINDOW = 10
 #: How many of a window's rarest terms are intersected before its other words are checked.
@@ -49,17 +49,15 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 def build_index(docs: DataFrame, terms: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Store and return the postings of ``terms`` (one column ``term``) in ``docs``."""
     spark = docs.sparkSession
-    path = fresh_dir(spark, "positional-index")
     wanted = terms.union(spark.range(1).select(F.lit(LENGTH).alias("term")))
     is_length = F.col("_word") == LENGTH
-    (
+    postings = (
         docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("_doc"), "text")
         .select("row", "_doc", F.posexplode(F.concat(words(F.col("text"), NON_WORD), F.array(F.lit(LENGTH)))).alias("pos", "_word"))
         .select("row", "pos", ascii_lower(F.col("_word")).alias("term"), F.when(is_length, F.col("_doc")).alias("doc"))
         .join(broadcast_if_small(wanted), "term")
-        .write.parquet(path)
     )
-    return spark.read.parquet(path)
+    return stored(postings, "positional-index")
 
 
 def _all_set(bits: Column, width: Column) -> Column:
@@ -75,7 +73,6 @@ def find_places(index: DataFrame, windows: DataFrame) -> DataFrame:
 
     ``windows`` has one row for each distinct ``window`` with its ``terms``.
     """
-    spark = index.sparkSession
     postings = index.where(F.col("term") != LENGTH).select("term", "row", "pos")
     frequency = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     leading = (
@@ -101,25 +98,20 @@ def find_places(index: DataFrame, windows: DataFrame) -> DataFrame:
         "row", "window", "width", "start", F.posexplode("terms").alias("_k", "term")
     )
     wanted = wanted.withColumn("pos", F.col("start") + F.col("_k"))
-    path = fresh_dir(spark, "passages")
-    (
+    places = (
         wanted.join(postings.withColumn("_there", F.lit(True)), ["row", "pos", "term"], "left")
         .groupBy("row", "window", "width", "start")
         .agg(F.bit_or(F.when(F.col("_there"), _bit(F.col("_k"))).otherwise(F.lit(0).cast("long"))).alias("_bits"))
         .select("row", "window", "start", "width", _all_set(F.col("_bits"), F.col("width")).alias("exact"))
-        .write.parquet(path)
     )
-    return spark.read.parquet(path)
+    return stored(places, "passages")
 
 
 def find_contamination(
     docs: DataFrame, items: DataFrame, keep: Sequence[str] = ("doc_id",), window: int = WINDOW
 ) -> DataFrame:
     """Per document: ``n_words``, ``n_hit``, ``item_ids``, ``n_near`` (proximity matches) and ``contaminated``."""
-    spark = docs.sparkSession
-    path = fresh_dir(spark, "item-windows")
-    item_windows(items, window).write.parquet(path)
-    of_items = spark.read.parquet(path)
+    of_items = stored(item_windows(items, window), "item-windows")
     windows = of_items.groupBy("window").agg(F.first("terms").alias("terms"))
     index = build_index(docs, windows.select(F.explode("terms").alias("term")).distinct(), keep)
     places = find_places(index, windows)

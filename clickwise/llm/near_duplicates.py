@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.byte_words import mixed, word_hashes
-from clickwise.storage import fresh_dir
+from clickwise.storage import stored
 
 SIMILARITY = 0.8
 #: Words in a piece, for texts of at least so many words.
@@ -242,16 +242,10 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
     ``text`` holds the id of a text and its number of words; ``first`` is the bucket's smallest text.
     """
-    spark = texts.sparkSession
-    path = fresh_dir(spark, "sketches")
-    texts.mapInPandas(_sketched, "id binary, words int, sketches array<long>").select(
-        F.struct("id", "words").alias("text"), F.explode("sketches").alias("sketch")
-    ).write.parquet(path)
-    members = spark.read.parquet(path)
+    sketched = texts.mapInPandas(_sketched, "id binary, words int, sketches array<long>")
+    members = stored(sketched.select(F.struct("id", "words").alias("text"), F.explode("sketches").alias("sketch")), "sketches")
     ends = members.groupBy("sketch").agg(F.min("text").alias("first"), F.max("text").alias("last")).where("first != last")
-    path = fresh_dir(spark, "shared-buckets")
-    members.join(ends.drop("last"), "sketch").distinct().write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(members.join(ends.drop("last"), "sketch").distinct(), "shared-buckets")
 
 
 def _smallest_partners(shared: DataFrame) -> DataFrame:
@@ -268,14 +262,8 @@ def _smallest_partners(shared: DataFrame) -> DataFrame:
 
 def _pairs_between_classes(shared: DataFrame, labels: DataFrame, texts: DataFrame, nearest: bool) -> DataFrame:
     """Pairs (a, b) of texts that share a bucket but no class and may be similar; with ``nearest`` few for each text."""
-    spark = shared.sparkSession
-    path = fresh_dir(spark, "bucket-classes")
-    (
-        shared.join(labels, F.col("text.id") == F.col("node"), "left")
-        .select("sketch", "text.*", F.coalesce("label", "text.id").alias("label"))
-        .write.parquet(path)
-    )
-    members = spark.read.parquet(path)
+    labelled = shared.join(labels, F.col("text.id") == F.col("node"), "left")
+    members = stored(labelled.select("sketch", "text.*", F.coalesce("label", "text.id").alias("label")), "bucket-classes")
     several = (
         members.groupBy("sketch")
         .agg(F.min("label").alias("_first"), F.max("label").alias("_last"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
@@ -296,29 +284,23 @@ def _pairs_between_classes(shared: DataFrame, labels: DataFrame, texts: DataFram
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Store and return those of ``pairs`` (a, b) whose texts are near duplicates."""
-    spark = pairs.sparkSession
-    path = fresh_dir(spark, "similar-pairs")
-    (
+    aligned = (
         pairs.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
         .mapInPandas(_aligned, "a binary, b binary, similarity double")
         .where(F.col("similarity") > 0)
-        .write.parquet(path)
     )
-    return spark.read.parquet(path)
+    return stored(aligned, "similar-pairs")
 
 
 def text_classes(docs: DataFrame) -> DataFrame:
     """``(node, label)`` for every text that has near duplicates: its ``text_id`` and that of its class."""
-    spark = docs.sparkSession
     texts = docs.where("text is not null").select(text_id(F.col("text")).alias("text_id"), F.col("text").cast("binary").alias("text"))
     shared = _shared_buckets(texts)
-    path = fresh_dir(spark, "candidate-texts")
     wanted = shared.groupBy(F.col("text.id").alias("text_id")).agg(F.sort_array(F.collect_list("sketch")).alias("sketches"))
     profile = F.pandas_udf(_profiles, "binary")
     candidates = texts.join(wanted, "text_id").dropDuplicates(["text_id"])
-    candidates.withColumn("profile", profile("text")).write.parquet(path)
-    texts = spark.read.parquet(path)
+    texts = stored(candidates.withColumn("profile", profile("text")), "candidate-texts")
     labels = connected(_similar(_smallest_partners(shared), texts))
     for nearest in (True, True, False):
         labels = linked_classes(labels, _similar(_pairs_between_classes(shared, labels, texts, nearest), texts))
@@ -327,17 +309,16 @@ def text_classes(docs: DataFrame) -> DataFrame:
 
 def linked_classes(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """``labels`` (node, label) after also linking the ``pairs`` (a, b); only the classes that these touch are followed."""
-    spark = pairs.sparkSession
+    if pairs.isEmpty():
+        return labels
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     labels = labels.union(nodes.join(labels, "node", "left_anti").select("node", "node"))
     ends = pairs.select("a", "b")
     for end in ("a", "b"):
         ends = ends.join(labels.toDF(end, f"_{end}"), end)
     links = ends.where("_a != _b").select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct()
-    path = fresh_dir(spark, "linked-classes")
     merged = connected(links).toDF("label", "_to")
-    labels.join(merged, "label", "left").select("node", F.coalesce("_to", "label").alias("label")).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(labels.join(merged, "label", "left").select("node", F.coalesce("_to", "label").alias("label")), "linked-classes")
 
 
 def connected(pairs: DataFrame) -> DataFrame:
@@ -345,40 +326,33 @@ def connected(pairs: DataFrame) -> DataFrame:
 
     Each step takes the smallest label among a node's neighbours and then that
     label's own label, so that long chains shorten by half.  Every step is a
-    table in the checkpoint folder.
+    table in the checkpoint folder, which also tells whether a label changed.
     """
-    spark = pairs.sparkSession
-    path = fresh_dir(spark, "links")
-    pairs.select("a", "b").union(pairs.select("b", "a")).toDF("node", "other").write.parquet(path)
-    links = spark.read.parquet(path)
+    links = stored(pairs.select("a", "b").union(pairs.select("b", "a")).toDF("node", "other"), "links")
     labels = links.groupBy("node").agg(F.min("other").alias("label")).select("node", F.least("node", "label").alias("label"))
+    labels = stored(labels, "labels")
     while True:
-        path = fresh_dir(spark, "labels")
-        labels.write.parquet(path)
-        labels = spark.read.parquet(path)
         near = (
             links.join(labels.select(F.col("node").alias("other"), "label"), "other")
             .groupBy("node")
             .agg(F.min("label").alias("_near"))
         )
         nearest = labels.join(near, "node").select("node", F.col("label").alias("_old"), F.least("label", "_near").alias("_to"))
-        if nearest.where(F.col("_old") != F.col("_to")).isEmpty():
-            return labels
-        labels = nearest.join(labels.select(F.col("node").alias("_to"), "label"), "_to").select(
-            "node", F.least("label", "_to").alias("label")
+        step = nearest.join(labels.select(F.col("node").alias("_to"), "label"), "_to").select(
+            "node", F.least("label", "_to").alias("label"), (F.col("_old") != F.col("_to")).alias("_changed")
         )
+        step = stored(step, "labels")
+        labels = step.drop("_changed")
+        if step.where("_changed").isEmpty():
+            return labels
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_id, class_id, class_size)``, a row per document; ``class_id`` is its class's smallest doc_id."""
-    spark = docs.sparkSession
     labels = text_classes(docs)
-    path = fresh_dir(spark, "classes")
     ids = docs.select("doc_id", text_id(F.col("text")).alias("text_id"))
-    ids.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-        "doc_id", "text_id", F.coalesce("label", "text_id").alias("label")
-    ).write.parquet(path)
-    labelled = spark.read.parquet(path)
+    labelled = ids.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
+    labelled = stored(labelled.select("doc_id", "text_id", F.coalesce("label", "text_id").alias("label")), "classes")
     classes = (
         labelled.where("label is not null")
         .groupBy("label")

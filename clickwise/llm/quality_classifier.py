@@ -122,7 +122,7 @@ def _features(text: bytes) -> np.ndarray:
     grams = sum(letters[i : i + size] << np.uint32(8 * i) for i in range(NGRAM))
     cast = (votes(text) // 3 ** np.arange(len(LABELLERS))) % 3 + 3 * np.arange(len(LABELLERS))
     found = np.concatenate((grams, np.repeat(cast.astype(np.uint32), size // VOTE_EVERY + 1)))
-    return (found * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
+    return ((found * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)).astype(np.uint16)
 
 
 class LinearScorer:
@@ -135,9 +135,16 @@ class LinearScorer:
         self.bias = 0.0
 
     def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 6, steps: int = 300, batch: int = 64) -> LinearScorer:
-        """Learn in at least ``epochs`` passes and about ``steps`` steps, so that few texts are enough."""
+        """Learn in at least ``epochs`` passes and about ``steps`` steps, so that few texts are enough.
+
+        The features of all texts stand in one block of memory, which is given back as a whole.
+        """
         parts = max(1, len(texts) // batch)
-        grams = [_features(t) for t in texts]
+        block, ends = bytearray(), [0]
+        for text in texts:
+            block += _features(text).data
+            ends.append(len(block) // 2)
+        grams = np.split(np.frombuffer(block, np.uint16), ends[1:-1])
         seen, bias_seen, random = np.full(BUCKETS, 1e-6), 1e-6, np.random.default_rng(7)
         for _ in range(max(epochs, steps // parts)):
             for rows in np.array_split(random.permutation(len(texts)), parts):

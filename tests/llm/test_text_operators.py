@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -124,6 +125,17 @@ def test_labels_reach_the_end_of_a_chain(spark):
     assert {r.label for r in near_duplicates.connected(chain).collect()} == {0}
 
 
+def test_each_step_along_a_chain_is_computed_once(spark):
+    chain = spark.range(9).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    status, group = spark.sparkContext.statusTracker(), f"chain-{random.random()}"
+    spark.sparkContext.setJobGroup(group, "labels of a chain")
+    try:
+        near_duplicates.connected(chain)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(status.getJobIdsForGroup(group)) <= 30
+
+
 def test_languages_of_held_out_documents(tables, odd_docs):
     docs = tables["documents"].withColumn("score", F.lit("clash"))
     network = language.train(docs.where("doc_id % 2 = 0"))
@@ -159,6 +171,15 @@ def test_quality_scores_against_labels(tables, odd_docs, no_docs):
     assert quality_classifier.score_documents(no_docs).count() == 0
 
 
+def test_learning_holds_few_bytes_for_each_byte_of_text():
+    texts = [random.Random(i).randbytes(20_000) for i in range(400)]
+    tracemalloc.start()
+    quality_classifier.LinearScorer().fit(texts, np.arange(400) % 2, epochs=1, steps=1, batch=4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * sum(map(len, texts))
+
+
 def test_votes_are_weighed_by_accuracy():
     good = sum(2 * 3**i for i in range(len(quality_classifier.LABELLERS)))
     patterns = np.array([good, good - 2, good - 1])
