Near duplicates: find shared sketches by hash aggregation (op1_near_duplicates)

Symptom: finding the sketches that several texts share sorted all sketches twice and shuffled two whole text ids with each.
Evidence: over 0.51 GB, 10.5 million sketches gave 451 MB of partial results, and only 1.1 million of them are shared; the steps of this table took 89 s of task time.
Fix: compare one 64-bit number for each id, which Spark aggregates by hash, and look for the smallest text only in the buckets that are left.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1455 -> 843 s, shuffle 3.39 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.37 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 310 -> 380 MB; at 6 GB of input CPU 11791 -> 6427 s, shuffle 45.37 -> 42.88 GB, spill 4.51 -> 4.57 GB, read 38.13 -> 38.47 GB, longest task 109 -> 44 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 0.6 GB of input CPU 5304 -> 4880 s, shuffle 4.57 -> 4.40 GB, spill 1.30 -> 0.66 GB, read 1.69 -> 1.73 GB, longest task 101 -> 103 s, peak JVM execution memory of a task 948 -> 948 MB.

@@ -237,22 +237,33 @@ def text_id(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _sketches_of_several(members: DataFrame) -> DataFrame:
+    """The sketches that different texts share.
+
+    Most sketches belong to one text, so all that is compared is one number for each id: such rows are small and need no sort.
+    """
+    number = F.xxhash64("text.id")
+    ends = members.groupBy("sketch").agg(F.min(number).alias("_least"), F.max(number).alias("_most"))
+    return ends.where("_least != _most").select("sketch")
+
+
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Store and return ``(sketch, text, first)`` for every sketch that different texts share.
+    """Store and return ``(sketch, text)`` for every sketch that different texts share.
 
-    ``text`` holds the id of a text and its number of words; ``first`` is the bucket's smallest text.
+    ``text`` holds the id of a text and its number of words.
     """
     sketched = texts.mapInPandas(_sketched, "id binary, words int, sketches array<long>")
     members = stored(sketched.select(F.struct("id", "words").alias("text"), F.explode("sketches").alias("sketch")), "sketches")
-    ends = members.groupBy("sketch").agg(F.min("text").alias("first"), F.max("text").alias("last")).where("first != last")
-    return stored(members.join(ends.drop("last"), "sketch").distinct(), "shared-buckets")
+    return stored(members.join(_sketches_of_several(members), "sketch", "left_semi").distinct(), "shared-buckets")
 
 
 def _smallest_partners(shared: DataFrame) -> DataFrame:
     """Each text with the smallest text of all its buckets, unless their lengths alone differ by too many words."""
     longer = F.greatest("a.words", "b.words")
+    smallest = shared.groupBy("sketch").agg(F.min("text").alias("first"))
     return (
-        shared.groupBy(F.col("text").alias("a"))
+        shared.join(smallest, "sketch")
+        .groupBy(F.col("text").alias("a"))
         .agg(F.min("first").alias("b"))
         .where("a != b")
         .where(longer - F.least("a.words", "b.words") <= (1 - SIMILARITY) * longer + 1e-9)

@@ -91,6 +91,14 @@ def test_pairs_at_the_limit_share_a_sketch(length):
     assert met >= 190
 
 
+def test_shared_sketches_are_found_without_sorting(spark):
+    rows = [(1, b"a"), (1, b"a"), (2, b"a"), (2, b"b"), (2, b"b"), (3, b"c")]
+    members = spark.createDataFrame([(sketch, (text, 5)) for sketch, text in rows], "sketch long, text struct<id: binary, words: int>")
+    found = near_duplicates._sketches_of_several(members)
+    assert [r.sketch for r in found.collect()] == [2]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_family_unlike_one_another_joins_its_original(spark):
     """Made-up copies with 12 % of the words replaced: each is similar to the original, few to one another."""
     chance = random.Random(3)
