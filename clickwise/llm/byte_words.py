Near duplicates: compute all sketches of a text at once (op1_near_duplicates)

Symptom: most CPU time of near duplicates went to Python code that makes the 40 sketches of each text one after another.
Evidence: over 0.51 GB the sketching stage took 134 of 341 s of task time, only 10 s of them in the JVM.
Fix: rank a text's pieces for many sketches in one array, in steps of bounded size for long texts, and sum the letters of each word directly. Sketches stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1455 -> 843 s, shuffle 3.39 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.37 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 310 -> 380 MB; at 6 GB of input CPU 11791 -> 6427 s, shuffle 45.37 -> 42.88 GB, spill 4.51 -> 4.57 GB, read 38.13 -> 38.47 GB, longest task 109 -> 44 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 0.6 GB of input CPU 5304 -> 4880 s, shuffle 4.57 -> 4.40 GB, spill 1.30 -> 0.66 GB, read 1.69 -> 1.73 GB, longest task 101 -> 103 s, peak JVM execution memory of a task 948 -> 948 MB.

@@ -9,13 +9,9 @@ _INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
 _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _letters() -> np.ndarray:
+def _letters() -> bytes:
     """Each byte in lower case, 0 for ASCII characters that are neither letters nor digits."""
-    table = np.zeros(256, np.uint64)
-    for b in range(256):
-        if b >= 128 or chr(b).isalnum():
-            table[b] = ord(chr(b).lower()) if b < 128 else b
-    return table
+    return bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(256))
 
 
 _LETTER = _letters()
@@ -40,14 +36,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash for each word; words are runs of letters, digits and non-ASCII characters."""
-    letters = _LETTER[np.frombuffer(text, np.uint8)]
-    inside = np.zeros(len(letters) + 2, np.int8)
-    inside[1:-1] = letters > 0
-    edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
+    letters = np.frombuffer(text.translate(_LETTER), np.uint8)
+    begins = letters > 0
+    begins[1:] &= letters[:-1] == 0
+    starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _powers(len(letters) + 1)
-    sums = np.zeros(len(letters) + 1, np.uint64)
-    np.cumsum(letters * up[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    up, down = _powers(len(letters))
+    # What stands between two words is 0, so each sum holds one word.
+    return mixed(np.add.reduceat(letters * up, starts) * down[starts])

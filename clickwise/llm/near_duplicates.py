@@ -51,6 +51,8 @@ NARROW_BAND = 48
 PROFILE = 256
 #: Larger buckets are compared in blocks of about so many texts.
 BLOCK = 4000
+#: Ranks of pieces that are held at once; a single long text may need more.
+RANKED = 1 << 16
 
 
 def piece_sizes(words: int) -> list[int]:
@@ -59,12 +61,14 @@ def piece_sizes(words: int) -> list[int]:
     return sorted({max(size for limit, size in PIECES.items() if limit <= n) for n in (least, words)})
 
 
-def order_min_hashes(words: np.ndarray, sketches: int = SKETCHES, minima: int = MINIMA) -> list[int]:
+def order_min_hashes(words: np.ndarray, sketches: int = SKETCHES, minima: int = MINIMA) -> np.ndarray:
     """The sketches of a text given as word hashes; none if it has no words."""
-    return [x for size in piece_sizes(len(words)) for x in _sketches_of(words, size, sketches, minima)] if len(words) else []
+    if not len(words):
+        return np.zeros(0, np.int64)
+    return np.concatenate([_sketches_of(words, size, sketches, minima) for size in piece_sizes(len(words))])
 
 
-def _sketches_of(words: np.ndarray, size: int, sketches: int, minima: int) -> list[int]:
+def _sketches_of(words: np.ndarray, size: int, sketches: int, minima: int) -> np.ndarray:
     """The sketches by pieces of ``size`` words."""
     pieces = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -76,15 +80,25 @@ def _sketches_of(words: np.ndarray, size: int, sketches: int, minima: int) -> li
         place = np.arange(len(ordered))
         pieces[order] += (place - np.maximum.accumulate(np.where(first, place, 0))).astype(np.uint64)
     pieces = mixed(pieces)
-    found = []
-    for seed in range(sketches):
-        ranked = (pieces ^ np.uint64(seed * 0x2545F4914F6CDD1D % (1 << 64))) * np.uint64(0xD6E8FEB86659FD93)
-        least = np.argpartition(ranked, minima - 1)[:minima] if len(ranked) > minima else np.arange(len(ranked))
-        sketch = seed
-        for piece in pieces[np.sort(least)].tolist():
-            sketch = (sketch * 0x9E3779B97F4A7C15 + piece) % (1 << 64)
-        found.append(sketch - (1 << 63))
-    return found
+    found = np.arange(sketches, dtype=np.uint64)
+    keys = found * np.uint64(0x2545F4914F6CDD1D)
+    step = max(1, RANKED // len(pieces))
+    for some in (slice(at, at + step) for at in range(0, sketches, step)):
+        for places in _least_places(pieces, keys[some], minima):
+            found[some] = found[some] * np.uint64(0x9E3779B97F4A7C15) + pieces[places]
+    return (found ^ np.uint64(1 << 63)).view(np.int64)
+
+
+def _least_places(pieces: np.ndarray, keys: np.ndarray, minima: int) -> np.ndarray:
+    """A column for each key: the places of the ``minima`` pieces that it ranks lowest, in text order."""
+    if len(pieces) <= minima:
+        return np.repeat(np.arange(len(pieces))[:, None], len(keys), axis=1)
+    ranked = (pieces ^ keys[:, None]) * np.uint64(0xD6E8FEB86659FD93)
+    places = np.empty((minima, len(keys)), np.int64)
+    for row in places:
+        row[:] = ranked.argmin(axis=1)
+        ranked[np.arange(len(keys)), row] = np.iinfo(np.uint64).max
+    return np.sort(places, axis=0)
 
 
 def edits_within(a: list[int], b: list[int], most: int) -> int | None:

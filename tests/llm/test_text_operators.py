@@ -14,7 +14,7 @@ from plain import PARAGRAPH, SCHEMA, counted
 from pyspark.sql import functions as F
 
 from clickwise.llm import language, near_duplicates, quality_classifier, token_counts, warc
-from clickwise.llm.byte_words import word_hashes
+from clickwise.llm.byte_words import mixed, word_hashes
 
 
 def edited(words: list[str], edits: int, seed: int) -> str:
@@ -91,6 +91,43 @@ def test_pairs_at_the_limit_share_a_sketch(length):
     assert met >= 190
 
 
+def plain_sketches(words: list[int], size: int) -> list[int]:
+    """Sketches by pieces of ``size`` words, a piece and a sketch at a time."""
+    wrap, seen, pieces = 1 << 64, {}, []
+    for i in range(len(words) - size + 1):
+        piece = size
+        for word in words[i : i + size]:
+            piece = (piece * 0x9E3779B97F4A7C15 + word) % wrap
+        seen[piece] = seen.get(piece, -1) + 1
+        pieces.append(int(mixed(np.array([(piece + seen[piece]) % wrap], np.uint64))[0]))
+    found = []
+    for seed in range(near_duplicates.SKETCHES):
+        key = seed * 0x2545F4914F6CDD1D % wrap
+        ranked = sorted(range(len(pieces)), key=lambda i: (pieces[i] ^ key) * 0xD6E8FEB86659FD93 % wrap)
+        sketch = seed
+        for i in sorted(ranked[: near_duplicates.MINIMA]):
+            sketch = (sketch * 0x9E3779B97F4A7C15 + pieces[i]) % wrap
+        found.append(sketch - (1 << 63))
+    return found
+
+
+@pytest.mark.parametrize("at_once", [1, 700, 1 << 16])
+def test_sketches_follow_their_definition(monkeypatch, at_once):
+    monkeypatch.setattr(near_duplicates, "RANKED", at_once)
+    for text in ("", "one", "one two", "a a a", "a b a b a b a b a b a b", " ".join(f"w{i % 70}" for i in range(130))):
+        words = word_hashes(text.encode())
+        expected = [x for size in near_duplicates.piece_sizes(len(words)) for x in plain_sketches(words.tolist(), size)] if len(words) else []
+        assert near_duplicates.order_min_hashes(words).tolist() == expected
+
+
+def test_a_long_text_is_not_ranked_for_all_sketches_at_once():
+    words = mixed(np.arange(500_000, dtype=np.uint64))
+    tracemalloc.start()
+    near_duplicates.order_min_hashes(words)
+    assert tracemalloc.get_traced_memory()[1] < 12 * words.nbytes
+    tracemalloc.stop()
+
+
 def test_shared_sketches_are_found_without_sorting(spark):
     rows = [(1, b"a"), (1, b"a"), (2, b"a"), (2, b"b"), (2, b"b"), (3, b"c")]
     members = spark.createDataFrame([(sketch, (text, 5)) for sketch, text in rows], "sketch long, text struct<id: binary, words: int>")
