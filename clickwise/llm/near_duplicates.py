Near duplicates: compare the texts of a block as arrays (op1_near_duplicates)

Symptom: choosing the pairs to align took a Python step for each text and a small table for each bucket.
Evidence: over 0.51 GB the three stages that choose pairs took 132 s of task time for 679,000 rows, 5 s of them in the JVM.
Fix: slice plain arrays for each block and compare all its texts in steps of at most 4,096 pairs, or one text where a block is larger. Pairs stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1455 -> 843 s, shuffle 3.39 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.37 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 310 -> 380 MB; at 6 GB of input CPU 11791 -> 6427 s, shuffle 45.37 -> 42.88 GB, spill 4.51 -> 4.57 GB, read 38.13 -> 38.47 GB, longest task 109 -> 44 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 0.6 GB of input CPU 5304 -> 4880 s, shuffle 4.57 -> 4.40 GB, spill 1.30 -> 0.66 GB, read 1.69 -> 1.73 GB, longest task 101 -> 103 s, peak JVM execution memory of a task 948 -> 948 MB.

@@ -51,8 +51,8 @@ NARROW_BAND = 48
 PROFILE = 256
 #: Larger buckets are compared in blocks of about so many texts.
 BLOCK = 4000
-#: Ranks of pieces that are held at once; a single long text may need more.
-RANKED = 1 << 16
+#: Ranks of pieces, and pairs of texts, that are held at once; a single long text or large block may need more.
+RANKED, PAIRS = 1 << 16, 1 << 12
 
 
 def piece_sizes(words: int) -> list[int]:
@@ -191,7 +191,7 @@ def _profiles(texts: pd.Series) -> pd.Series:
     return pd.Series([word_profile(word_hashes(t)).tobytes() for t in texts], index=texts.index, dtype=object)
 
 
-def _block_pairs(block: pd.DataFrame, nearest: bool) -> Iterator[tuple[int, int]]:
+def _block_pairs(block: dict[str, np.ndarray], nearest: bool) -> Iterator[tuple[int, int]]:
     """Places of the pairs of texts in ``block`` that differ in class and may be similar.
 
     Pairs are taken between the two parts of a bucket, or within the only one, and
@@ -203,37 +203,45 @@ def _block_pairs(block: pd.DataFrame, nearest: bool) -> Iterator[tuple[int, int]
         shared = np.full((len(own), max(map(len, own))), np.iinfo(np.int64).max)
         for row, sketches in zip(shared, own):
             row[: len(sketches)] = sketches
-    part, words = block["part"].to_numpy(), block["words"].to_numpy()
-    label = np.unique(block["label"].to_numpy(), return_inverse=True)[1]
+    part, words, label = block["part"], block["words"], block["label"]
     profiles = np.frombuffer(b"".join(block["profile"]), np.uint8).reshape(-1, PROFILE).astype(np.int16)
-    within = block["low"].iat[0] == block["high"].iat[0]
-    right = np.arange(len(block)) if within else np.flatnonzero(part == block["high"].iat[0])
-    for i in range(len(block)) if within else np.flatnonzero(part == block["low"].iat[0]):
-        most = (1 - SIMILARITY) * np.maximum(words[right], words[i]) + 1e-9
-        open_ = (label[right] != label[i]) & (np.abs(words[right] - words[i]) <= most)
+    within = block["low"][0] == block["high"][0]
+    left, right = (np.arange(len(part)) if within else np.flatnonzero(part == block[end][0]) for end in ("low", "high"))
+    if not len(right):
+        return
+    step = max(1, PAIRS // len(right))
+    for some in (left[at : at + step, None] for at in range(0, len(left), step)):
+        most = (1 - SIMILARITY) * np.maximum(words[right], words[some]) + 1e-9
+        open_ = (label[right] != label[some]) & (np.abs(words[right] - words[some]) <= most)
         if within and not nearest:
-            open_ &= right > i
-        others = right[open_]
-        if not len(others):
-            continue
-        change = profiles[others] - profiles[i]
+            open_ &= right > some
+        row, column = np.nonzero(open_)
+        change = profiles[right[column]] - profiles[some[row, 0]]
         edits = (np.abs(change).sum(axis=1) + np.abs(change.sum(axis=1))) // 2
-        fits = edits <= most[open_]
-        if nearest and fits.any():
-            yield i, others[np.where(fits, edits / most[open_], 2).argmin()]
-        elif not nearest and fits.any():
-            theirs = shared[others[fits]]
-            first = theirs[np.arange(len(theirs)), np.isin(theirs, own[i]).argmax(axis=1)]
-            yield from ((i, j) for j in others[fits][first == block["sketch"].iat[0]])
+        fits = edits <= most[row, column]
+        row, column = row[fits], column[fits]
+        if nearest:
+            effort = np.full(most.shape, np.inf)
+            effort[row, column] = edits[fits] / most[row, column]
+            row = np.unique(row)
+            yield from zip(some[row, 0], right[effort[row].argmin(axis=1)])
+        else:
+            for i in np.unique(row):
+                others = right[column[row == i]]
+                theirs = shared[others]
+                first = theirs[np.arange(len(theirs)), np.isin(theirs, own[some[i, 0]]).argmax(axis=1)]
+                yield from ((some[i, 0], j) for j in others[first == block["sketch"][0]])
 
 
 def _candidates(batches: Iterator[pd.DataFrame], nearest: bool) -> Iterator[pd.DataFrame]:
     """The pairs of each block; the rows of a block follow one another, perhaps over several batches."""
 
     def pairs(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
-        ids, found = rows["id"].to_numpy(), []
+        columns = {name: rows[name].to_numpy() for name in rows} | {"label": pd.factorize(rows["label"])[0]}
+        ids, found = columns["id"], []
         for start, end in zip(ends[:-1], ends[1:]):
-            found += [(ids[start + i], ids[start + j]) for i, j in _block_pairs(rows.iloc[start:end], nearest)]
+            block = {name: values[start:end] for name, values in columns.items()}
+            found += [(ids[start + i], ids[start + j]) for i, j in _block_pairs(block, nearest)]
         return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"], dtype=object)
 
     rest = None

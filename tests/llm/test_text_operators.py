@@ -9,6 +9,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from plain import PARAGRAPH, SCHEMA, counted
 from pyspark.sql import functions as F
@@ -136,6 +137,24 @@ def test_shared_sketches_are_found_without_sorting(spark):
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("at_once", [1, 1 << 12])
+def test_pairs_of_a_block_that_spans_batches(monkeypatch, at_once):
+    """Made-up blocks: texts of two classes, one text too long for the others and one with other words."""
+    monkeypatch.setattr(near_duplicates, "PAIRS", at_once)
+    profile = [near_duplicates.word_profile(np.arange(n, dtype=np.uint64)).tobytes() for n in (100, 98, 95, 200)]
+    other = near_duplicates.word_profile(np.arange(100, 200, dtype=np.uint64)).tobytes()
+    texts = [(b"a", 100, b"x", profile[0]), (b"b", 98, b"y", profile[1]), (b"c", 95, b"y", profile[2]), (b"d", 200, b"z", profile[3]), (b"e", 100, b"e", other)]
+    rows = pd.DataFrame(
+        [(sketch, *text, 0, 0, 0, np.array([7, 8])) for sketch in (7, 8) for text in texts],
+        columns=["sketch", "id", "words", "label", "profile", "part", "low", "high", "sketches"],
+    )
+    for nearest, expected in ((True, [(b"a", b"b"), (b"a", b"b"), (b"a", b"c")] * 2), (False, [(b"a", b"b"), (b"a", b"c")])):
+        for cut in (3, 5, 8):
+            batches = iter([rows[:cut].reset_index(drop=True), rows[cut:].reset_index(drop=True)])
+            found = pd.concat(list(near_duplicates._candidates(batches, nearest)))
+            assert sorted(zip(found["a"], found["b"])) == sorted(expected)
+
+
 def test_a_family_unlike_one_another_joins_its_original(spark):
     """Made-up copies with 12 % of the words replaced: each is similar to the original, few to one another."""
     chance = random.Random(3)
