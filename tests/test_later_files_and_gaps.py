@@ -14,7 +14,8 @@ from clickwise.operators.gaps import gap_sessions
 from clickwise.operators.parse import parse_lines, parsed_requests, scan_lines_permissive
 from clickwise.operators.sessions import Sessions
 from clickwise.sources import tables, tsv
-from clickwise.streaming import incremental
+from clickwise.streaming import incremental, load
+from clickwise.streaming import state as st
 from compare import data_dir
 
 BASE = dt.datetime(2026, 5, 11, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -59,6 +60,23 @@ def test_later_files_join_the_sessions(spark, scratch, notices):
         assert sorted(found.collect()) == sorted(Sessions(parsed_requests(landed)).summary().select(*columns).collect())
 
 
+def test_alerts_of_a_batch_do_not_aggregate_it_again(spark, scratch, monkeypatch):
+    """Made-up minutes: 60 requests with 6 errors, later 60 more without any, and rows without a balancer or time."""
+    read, write = [], st.overwrite_partitions
+    monkeypatch.setattr(st, "overwrite_partitions", lambda rows, *a: (read.append(rows.inputFiles()), write(rows, *a)))
+    failed = [(*_request(0, "a")[:7], 500, *_request(0, "a")[8:])] * 6
+    odd = [(_request(0, "a")[0], None, *_request(0, "a")[2:]), (None, *_request(0, "a")[1:])]
+    found = []
+    for batch in (failed + [_request(1, "a")] * 54 + odd, [_request(2, "b")] * 61):
+        spark.createDataFrame(batch, tables.REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        load.run_minute_stream(spark, f"{scratch}/in", f"{scratch}/state", f"{scratch}/progress")
+        minutes = load.minute_table(spark, f"{scratch}/state")
+        found.append(({(r.elb, r.requests, r.errors) for r in minutes.collect()}, load.alerts_of(minutes).count()))
+    assert found == [({("lb", 60, 6), (None, 1, 0)}, 1), ({("lb", 121, 6), (None, 1, 0)}, 0)]
+    assert len(read) == 2 and all(files and all("/batch-rows-" in f for f in files) for files in read)
+    assert [r.requests for r in spark.read.parquet(f"{scratch}/state/alert_log").collect()] == [60]
+
+
 def test_a_session_ends_after_more_than_900_idle_seconds(spark):
     rows = [_request(s, "f", ip) for ip, second in (("10.0.0.1", 900), ("10.0.0.2", 901)) for s in (0, second)]
     found = gap_sessions(parsed_requests(spark.createDataFrame(rows, tables.REQUESTS_SCHEMA)))
